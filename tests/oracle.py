@@ -22,6 +22,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert(None) if v.tzinfo is not None else v
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
