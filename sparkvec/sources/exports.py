@@ -33,6 +33,13 @@ def _float_texts(arrays: pd.Series) -> pd.Series:
 
 def float_texts(v: Column | str) -> Column:
     """Each element of a float array as its shortest round-trip text."""
+    from pyspark.sql import SparkSession
+
+    from sparkvec.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return _float_texts(F.col(v) if isinstance(v, str) else v)
 
 
