@@ -68,11 +68,9 @@ class Scoring:
     filters: list[tuple[str, str, str]] = field(default_factory=list)
 
 
-def _distance_matrix(s: Scoring, q: pd.DataFrame, c: pd.DataFrame, metric: str) -> np.ndarray:
-    if s.family == "dense":
-        qm, cm = K.to_matrix(q["_qv"], s.dims), K.to_matrix(c["_cv"], s.dims)
-        d = K.dense_pairwise(metric, qm, cm)
-    elif s.family == "bit":
+def _exact_matrix(s: Scoring, q: pd.DataFrame, c: pd.DataFrame, metric: str) -> np.ndarray:
+    """Exact distances for the bit and sparse families (NaN where undefined)."""
+    if s.family == "bit":
         words = (s.dims + 63) // 64
         d = K.bit_pairwise(metric, K.to_matrix(q["_qv"], words, np.int64), K.to_matrix(c["_cv"], words, np.int64))
     elif s.family == "sparse":
@@ -85,12 +83,77 @@ def _distance_matrix(s: Scoring, q: pd.DataFrame, c: pd.DataFrame, metric: str)
         d = K.sparse_cosine_pairwise(qi, qv, ci, cv)
     else:
         raise ValueError(s.family)
-    qok, cok = K.present(q["_qv"]), K.present(c["_cv"])
-    d[~qok, :] = np.nan
-    d[:, ~cok] = np.nan
+    d[~K.present(q["_qv"]), :] = np.nan
+    d[:, ~K.present(c["_cv"])] = np.nan
     return d
 
 
+class _Metric:
+    """Ranking key, slack and exact rescoring for one metric over one block pair.
+
+    Dense blocks rank with one BLAS product and rescore, with the exact left
+    fold, every candidate whose key is within the proven slack of the k-th;
+    bit and sparse blocks are exact from the start.
+    """
+
+    def __init__(self, s: Scoring, metric: str, q: pd.DataFrame, c: pd.DataFrame, cache: dict):
+        self.metric = metric
+        if s.family == "dense":
+            if "C" not in cache:
+                cache["C"] = K.to_matrix(c["_cv"], s.dims)
+                cache["sqC"] = K.fold_rows(cache["C"])
+                cache["cok"] = K.present(c["_cv"])
+            self.Q = K.to_matrix(q["_qv"], s.dims)
+            self.sqQ = K.fold_rows(self.Q)
+            self.C, self.sqC, cok = cache["C"], cache["sqC"], cache["cok"]
+            qok = K.present(q["_qv"])
+            self.key, slack = K.dense_approx(metric, self.Q, self.C, self.sqQ, self.sqC)
+            self.key[~qok, :] = np.nan
+            self.key[:, ~cok] = np.nan
+            self.slack = slack
+            self.dense = True
+        else:
+            self.key = _exact_matrix(s, q, c, metric)
+            self.slack = np.zeros((1, 1))
+            self.dense = False
+
+    def slack_row(self, i: int) -> np.ndarray:
+        return self.slack[i] if self.slack.shape[0] > 1 else self.slack[0]
+
+    def key_of(self, distance: float) -> float:
+        return distance * distance if (self.dense and self.metric == "l2" and distance >= 0) else distance
+
+    def exact(self, i: int, cols: np.ndarray) -> np.ndarray:
+        if not self.dense:
+            return self.key[i, cols]
+        rows = np.full(len(cols), i)
+        return K.dense_exact_pairs(self.metric, self.Q, self.C, self.sqQ, self.sqC, rows, cols)
+
+
+def _exact_many(mt: _Metric, picks: list[np.ndarray]) -> list[np.ndarray]:
+    """Exact distances for every (query row, picked columns), computed in one pass."""
+    sizes = [len(p) for p in picks]
+    if sum(sizes) == 0:
+        return [np.zeros(0) for _ in picks]
+    rows = np.repeat(np.arange(len(picks)), sizes)
+    cols = np.concatenate(picks)
+    if mt.dense:
+        vals = K.dense_exact_pairs(mt.metric, mt.Q, mt.C, mt.sqQ, mt.sqC, rows, cols)
+    else:
+        vals = mt.key[rows, cols]
+    return np.split(vals, np.cumsum(sizes)[:-1])
+
+
+def _passes(ex: np.ndarray, radius: float | None, min_sim: float) -> np.ndarray:
+    keep = ~np.isnan(ex)
+    with np.errstate(invalid="ignore"):
+        if radius is not None:
+            keep &= ex < radius
+        if not np.isnan(min_sim):
+            keep &= (1.0 - ex) >= min_sim
+    return keep
+
+
 def score_blocks(s: Scoring, q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
     """Score one block pair; returns (_qid, _cid, distance[, _limit])."""
     empty = pd.DataFrame({"_qid": pd.Series([], dtype="int64"), "_cid": pd.Series([], dtype="int64"),
@@ -99,16 +162,13 @@ def score_blocks(s: Scoring, q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         empty["_limit"] = pd.Series([], dtype="int32")
     if len(q) == 0 or len(c) == 0:
         return empty
+    q = q.reset_index(drop=True)
     c = c.sort_values("_cid", kind="stable").reset_index(drop=True)
     qid = q["_qid"].to_numpy(np.int64)
     cid = c["_cid"].to_numpy(np.int64)
-    metrics = [s.metric] if s.metric else sorted(set(q["_metric"].dropna()))
-    d = np.full((len(q), len(c)), np.nan)
-    for m in metrics:
-        rows = np.arange(len(q)) if s.metric else np.flatnonzero(q["_metric"].to_numpy() == m)
-        if len(rows):
-            d[rows] = _distance_matrix(s, q.iloc[rows], c, m)
-    drop = np.zeros(d.shape, dtype=bool)
+    nq = len(q)
+
+    drop = np.zeros((nq, len(c)), dtype=bool)
     if s.exclude_self:
         drop |= qid[:, None] == cid[None, :]
     if s.upper_pairs:
@@ -131,38 +191,89 @@ def score_blocks(s: Scoring, q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
             drop |= ~(ct[None, :] < qt[:, None])
         else:
             raise ValueError(kind)
-    with np.errstate(invalid="ignore"):
-        if s.radius is not None:
-            drop |= ~(d < s.radius)
-        if s.per_query_radius:
-            pr = q["_max_d"].to_numpy(np.float64)
-            drop |= ~np.isnan(pr)[:, None] & ~(d < pr[:, None])
-    if s.per_query_min_similarity:
-        ms = q["_min_sim"].to_numpy(np.float64)
-        with np.errstate(invalid="ignore"):
-            fail = ~((1.0 - d) >= ms[:, None])
-        drop |= fail & ~np.isnan(ms)[:, None]
-    if s.k is None and not s.per_query_limit:
-        qi, cj = np.nonzero(~drop)
-        return pd.DataFrame({"_qid": qid[qi], "_cid": cid[cj], "distance": d[qi, cj]})
-    order, flag = K.rank_rows(d, drop)
-    limits = np.full(len(q), s.k if s.k is not None else 0, dtype=np.int64)
-    if s.per_query_limit:
-        limits = q["_limit"].to_numpy(np.int64)
+
+    radius = np.full(nq, np.inf)
+    if s.radius is not None:
+        radius[:] = s.radius
+    if s.per_query_radius:
+        pr = q["_max_d"].to_numpy(np.float64)
+        radius = np.where(np.isnan(pr), radius, np.minimum(radius, pr))
+    has_radius = np.isfinite(radius) | (s.radius is not None)
+    min_sim = q["_min_sim"].to_numpy(np.float64) if s.per_query_min_similarity else np.full(nq, np.nan)
+    unlimited = s.k is None and not s.per_query_limit
+    limits = q["_limit"].to_numpy(np.int64) if s.per_query_limit else np.full(nq, s.k or 0, dtype=np.int64)
+
+    if s.metric:
+        groups = {s.metric: np.arange(nq)}
+    else:
+        mcol = q["_metric"].to_numpy(object)
+        groups = {m: np.flatnonzero(mcol == m) for m in sorted({x for x in mcol if x is not None})}
+
     out_q, out_c, out_d, out_l = [], [], [], []
-    keep_counts = (flag < 2).sum(axis=1)
-    for i in range(len(q)):
-        n = int(min(limits[i], keep_counts[i]))
-        if n <= 0:
+    cache: dict = {}
+    for metric, rows in groups.items():
+        if len(rows) == 0:
             continue
-        cols = order[i, :n]
-        out_q.append(np.full(n, qid[i]))
-        out_c.append(cid[cols])
-        out_d.append(d[i, cols])
-        out_l.append(np.full(n, limits[i]))
-    if not out_q:
+        mt = _Metric(s, metric, q.iloc[rows], c, cache)
+        # Phase 1: per query, the candidate columns whose key can still make the cut.
+        picks, fins = [], []
+        for li, gi in enumerate(rows):
+            key = mt.key[li]
+            slack = mt.slack_row(li)
+            ok = ~drop[gi]
+            with np.errstate(invalid="ignore"):
+                if has_radius[gi]:
+                    ok = ok & (key < mt.key_of(radius[gi]) + slack)
+                if not np.isnan(min_sim[gi]):
+                    ok = ok & (key <= (1.0 - min_sim[gi]) + slack)
+            fin_cols = np.flatnonzero(ok & ~np.isnan(key))
+            lim = None if unlimited else int(limits[gi])
+            if lim is not None and len(fin_cols) > lim > 0:
+                kth = np.partition(key[fin_cols], lim - 1)[lim - 1]
+                sl = slack[fin_cols] if np.ndim(slack) and len(slack) > 1 else np.ravel(slack)[0]
+                sel = fin_cols[key[fin_cols] <= kth + sl]
+            elif lim is not None and lim <= 0:
+                sel = fin_cols[:0]
+            else:
+                sel = fin_cols
+            picks.append(sel)
+            fins.append((fin_cols, ok))
+        # Phase 2: exact distances of all picked pairs at once.
+        exact = _exact_many(mt, picks)
+        # Phase 3: exact thresholds, order and page per query.
+        for li, gi in enumerate(rows):
+            sel, ex = picks[li], exact[li]
+            fin_cols, ok = fins[li]
+            thresholds = has_radius[gi] or not np.isnan(min_sim[gi])
+            keep = _passes(ex, radius[gi] if has_radius[gi] else None, min_sim[gi])
+            cols, ex = sel[keep], ex[keep]
+            if unlimited:
+                out_q.append(np.full(len(cols), qid[gi]))
+                out_c.append(cid[cols])
+                out_d.append(ex)
+                continue
+            lim = int(limits[gi])
+            if lim <= 0:
+                continue
+            if thresholds and len(cols) < lim and len(sel) < len(fin_cols):
+                # A threshold edge may hide a qualifying row outside the picks: check them all.
+                ex_all = mt.exact(li, fin_cols)
+                keep = _passes(ex_all, radius[gi] if has_radius[gi] else None, min_sim[gi])
+                cols, ex = fin_cols[keep], ex_all[keep]
+            order = np.lexsort((cid[cols], ex))[:lim]
+            cols, ex = cols[order], ex[order]
+            if not thresholds and len(cols) < lim:
+                nulls = np.flatnonzero(ok & np.isnan(mt.key[li]))[: lim - len(cols)]
+                cols = np.concatenate([cols, nulls])
+                ex = np.concatenate([ex, np.full(len(nulls), np.nan)])
+            out_q.append(np.full(len(cols), qid[gi]))
+            out_c.append(cid[cols])
+            out_d.append(ex)
+            out_l.append(np.full(len(cols), lim))
+    if not out_q or sum(len(x) for x in out_q) == 0:
         return empty
-    res = pd.DataFrame({"_qid": np.concatenate(out_q), "_cid": np.concatenate(out_c), "distance": np.concatenate(out_d)})
+    res = pd.DataFrame({"_qid": np.concatenate(out_q).astype(np.int64), "_cid": np.concatenate(out_c).astype(np.int64),
+                        "distance": np.concatenate(out_d).astype(np.float64)})
     if s.per_query_limit:
         res["_limit"] = np.concatenate(out_l).astype(np.int32)
     return res

@@ -73,6 +73,60 @@ def cosine_from_dot(dot: np.ndarray, sq_q: np.ndarray, sq_c: np.ndarray) -> np.n
     return 1.0 - sim
 
 
+# Slack that covers the rounding difference between a BLAS product and the
+# left fold (both within ~64 ulps of the true value; this is ~50 times that).
+_REL_SLACK = 1e-12
+
+
+def dense_approx(metric: str, q: np.ndarray, c: np.ndarray, sq_q: np.ndarray, sq_c: np.ndarray):
+    """(key, slack): a ranking key close to the exact distance, and its error bound.
+
+    The key orders candidates like the exact distance up to ``slack``: for l2
+    it is the squared distance, for the others the distance itself (l1 is
+    computed exactly). NaN marks an undefined distance.
+    """
+    if metric == "l1":
+        return dense_pairwise("l1", q, c), np.zeros((1, 1))
+    dot = q @ c.T
+    nq, nc = np.sqrt(sq_q), np.sqrt(sq_c)
+    if metric == "cosine":
+        d = cosine_from_dot(dot, sq_q, sq_c)
+        return d, np.full((1, 1), _REL_SLACK)
+    if metric == "innerProduct":
+        return 0.0 - dot, _REL_SLACK * (nq[:, None] * nc[None, :] + 1e-300)
+    if metric == "l2":
+        sq = np.maximum(sq_q[:, None] + sq_c[None, :] - 2.0 * dot, 0.0)
+        return sq, _REL_SLACK * (sq_q[:, None] + sq_c[None, :] + 1e-300)
+    raise ValueError(metric)
+
+
+def dense_exact_pairs(metric: str, q: np.ndarray, c: np.ndarray, sq_q: np.ndarray, sq_c: np.ndarray,
+                      rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """Exact distances for the pairs (rows[i], cols[i]), folded like the Spark expressions."""
+    acc = np.zeros(len(rows))
+    if metric in ("cosine", "innerProduct"):
+        for j in range(q.shape[1]):
+            acc += q[rows, j] * c[cols, j]
+        if metric == "innerProduct":
+            return 0.0 - acc
+        a, b = sq_q[rows], sq_c[cols]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sim = acc / (np.sqrt(a) * np.sqrt(b))
+        sim = np.clip(sim, -1.0, 1.0)
+        sim[(a == 0) | (b == 0)] = np.nan
+        return 1.0 - sim
+    if metric == "l2":
+        for j in range(q.shape[1]):
+            d = q[rows, j] - c[cols, j]
+            acc += d * d
+        return np.sqrt(acc)
+    if metric == "l1":
+        for j in range(q.shape[1]):
+            acc += np.abs(q[rows, j] - c[cols, j])
+        return acc
+    raise ValueError(metric)
+
+
 # -- binary ---------------------------------------------------------------------------------------
 
 
