@@ -36,12 +36,20 @@ def publish(df: DataFrame, root: str, *, partition_by: list[str] | None = None,
     return data
 
 
+def missing_path(error: Exception) -> bool:
+    """True when a read failed only because the path does not exist (yet)."""
+    text = str(error)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text
+
+
 def published_path(spark: SparkSession, root: str) -> str | None:
     """Data folder of the newest published run, or None when nothing is published."""
     try:
         runs = spark.read.parquet(f"{root}/_runs")
-    except Exception:
-        return None
+    except Exception as e:
+        if missing_path(e):
+            return None
+        raise
     row = runs.orderBy(F.desc("run_id")).select("path").first()
     return row[0] if row else None
 

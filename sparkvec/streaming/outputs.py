@@ -26,10 +26,15 @@ def publish_batch(df: DataFrame, root: str, batch_id: int) -> str:
 
 
 def _runs(spark: SparkSession, root: str) -> DataFrame | None:
+    from sparkvec.sources.store import missing_path
+
     try:
-        runs = spark.read.parquet(f"{root}/batch=*/_runs")
-    except Exception:
-        return None
+        # Manifests of many batches: read them as plain files (no partition inference).
+        runs = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/batch=*/_runs")
+    except Exception as e:
+        if missing_path(e):
+            return None
+        raise
     return runs.select(
         F.regexp_extract("path", r"batch=(\d+)/data", 1).cast("bigint").alias("batch"), "run_id", "path"
     )

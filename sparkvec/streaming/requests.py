@@ -1,15 +1,16 @@
 """Answering search and more-like-this requests continuously as the request log grows.
 
-The log is read with ``readStream`` and its declared schema. A streaming
-``dropDuplicates`` on ``request_id`` keeps the ids already seen in the
-checkpointed state store, so a retry or replay arriving hours later is
-dropped, across restarts too. Each micro-batch is then answered by the same
+The log is read with ``readStream`` and its declared schema. A stateful
+step keyed by ``request_id`` (``applyInPandasWithState``) passes on, once,
+the earliest-received copy of each request in the batch where it first
+appears and remembers the id in the checkpointed state store, so a retry or
+replay arriving hours later is dropped, across restarts too. Since rows
+arrive in ``received_at`` order, the first copy seen is the earliest one.
+Each micro-batch is then answered by the same
 batch code as :mod:`sparkvec.plans.request_jobs` against a corpus snapshot
 published once when the stream starts, and its answers and rejections are
 published per batch id (:mod:`sparkvec.streaming.outputs`).
 
-Copies of one request carry the same values (only the arrival time differs),
-so whichever copy a batch sees first gives the same answer.
 """
 
 from __future__ import annotations
@@ -39,6 +40,27 @@ def _stream(spark: SparkSession, path: str, table: str, max_files: int | None) -
     return file_stream(spark, path, SCHEMAS[table], max_files)
 
 
+def first_copies(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """Each ``key`` once over the whole stream: its first copy by ``order`` in the batch it first appears in."""
+    import pandas as pd
+
+    from sparkvec.session import ship_package
+
+    ship_package(stream.sparkSession)
+    schema = stream.schema
+
+    def once(keys, pdfs, state):
+        if state.exists:
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        state.update((True,))
+        yield pdf.sort_values(order, kind="stable").head(1)
+
+    return stream.groupBy(key).applyInPandasWithState(
+        once, outputStructType=schema, stateStructType="seen boolean", outputMode="append", timeoutConf="NoTimeout"
+    )
+
+
 def _snapshot(corpus: DataFrame, root: str) -> DataFrame:
     """Publish the static corpus once so every batch reads the same, cheap snapshot."""
     publish(corpus, f"{root}/corpus")
@@ -49,7 +71,8 @@ def run_search_stream(spark: SparkSession, requests_path: str, tenants: DataFram
                       *, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (and with ``available_now`` run to the end of the log) the search-request stream."""
     snap = _snapshot(corpus, root)
-    deduped = _stream(spark, requests_path, "search_requests", max_files_per_trigger).dropDuplicates(["request_id"])
+    deduped = first_copies(_stream(spark, requests_path, "search_requests", max_files_per_trigger),
+                           "request_id", "received_at")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         checked = R.checked_search_requests(batch, tenants)
@@ -68,7 +91,8 @@ def run_similar_stream(spark: SparkSession, requests_path: str, tenants: DataFra
                        *, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the more-like-this request stream."""
     snap = _snapshot(corpus, root)
-    deduped = _stream(spark, requests_path, "similar_requests", max_files_per_trigger).dropDuplicates(["request_id"])
+    deduped = first_copies(_stream(spark, requests_path, "similar_requests", max_files_per_trigger),
+                           "request_id", "requested_at")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         checked = R.checked_similar_requests(batch, tenants, snap)
