@@ -260,3 +260,11 @@ JUDGED_SEARCH_QUALITY_SQL = (
     "CAST(coalesce(relevant, 0) AS INTEGER) AS relevant, CASE WHEN coalesce(returned, 0) > 0 THEN relevant / returned END AS precision "
     "FROM asked LEFT JOIN per USING (request_id)"
 )
+
+
+def rejected_similar_requests(spark, tables_dir) -> DataFrame:
+    """The side table of more-like-this requests that cannot be answered, with the reason."""
+    corpus = corpus_of(spark, tables_dir)
+    checked = checked_similar_requests(read_table(spark, tables_dir, "similar_requests"),
+                                       read_table(spark, tables_dir, "tenants"), corpus)
+    return checked.where(F.col("reason").isNotNull()).select("request_id", "tenant_id", "reason")
