@@ -189,15 +189,17 @@ def nearest_expression(spark, tables_dir, tenant_id: int = DEFAULT_TENANT, k: in
     from sparkvec.operators.aggregates import avg_vector
 
     arts = _articles(spark, tables_dir)
-    latest = latest_of(arts.where(F.col("tenant_id") == tenant_id).select("article_id", "version", "published", "embedding"))
-    pub = latest.where((F.col("published") == F.lit(True)) & D.is_valid("embedding", EMBEDDING_DIMENSIONS))
+    # Tenant and publication state are those of each article's latest row.
+    latest = latest_of(arts.select("article_id", "version", "tenant_id", "published", "embedding"))
+    pub = latest.where((F.col("tenant_id") == tenant_id) & (F.col("published") == F.lit(True))
+                       & D.is_valid("embedding", EMBEDDING_DIMENSIONS))
     row = pub.agg(avg_vector("embedding", EMBEDDING_DIMENSIONS).alias("c")).first()
     centroid = row["c"] if row else None
-    cand = arts.where(F.col("tenant_id") == tenant_id)
+    cand = arts
     if centroid is None:
-        cand, centroid = cand.where(F.lit(False)), [1.0] * EMBEDDING_DIMENSIONS
+        cand, centroid = arts.where(F.lit(False)), [1.0] * EMBEDDING_DIMENSIONS
     return _page(nearest(cand, centroid, by="embedding", k=k, key="article_id", select=["article_id"],
-                         latest=LATEST, dimensions=EMBEDDING_DIMENSIONS))
+                         where=F.col("tenant_id") == tenant_id, latest=LATEST, dimensions=EMBEDDING_DIMENSIONS))
 
 
 def nearest_sparse(spark, tables_dir, q=PROBE_SPARSE, metric: str = "cosine", k: int = DEFAULT_LIMIT) -> DataFrame:
@@ -311,3 +313,44 @@ SIMILAR_TO_SQL = (
 
 def metric_for(metric: str) -> str:
     return resolve_metric(metric, "dense")
+
+_VALID_BITS = (
+    "img AS (SELECT image_id, CASE WHEN length(t) = 256 AND regexp_full_match(t, '[01]*') THEN t END AS t "
+    "FROM (SELECT image_id, regexp_replace(bits, '^\\s+|\\s+$', '', 'g') AS t FROM image_fingerprints))"
+)
+_QBITS = f"'{PROBE_BITS}'::BIT"
+NEAREST_HAMMING_SQL = f"WITH {_VALID_BITS} " + Q.page(
+    f"SELECT image_id, CAST(bit_count(xor(t::BIT, {_QBITS})) AS DOUBLE) AS distance FROM img",
+    "distance ASC NULLS LAST, image_id", 0, 10, "rank, image_id, distance",
+)
+NEAREST_JACCARD_SQL = f"WITH {_VALID_BITS} " + Q.page(
+    f"SELECT image_id, CASE WHEN t IS NULL THEN NULL WHEN bit_count(t::BIT | {_QBITS}) = 0 THEN 1.0 "
+    f"ELSE 1.0 - bit_count(t::BIT & {_QBITS}) / bit_count(t::BIT | {_QBITS}) END AS distance FROM img",
+    "distance ASC NULLS LAST, image_id", 0, 10, "rank, image_id, distance",
+)
+_SIGN_Q = "".join("1" if x > 0 else "0" for x in PROBE_64)
+QUANTIZED_RERANK_SEARCH_SQL = (
+    f"WITH {Q.LATEST_ARTICLES}, v AS (SELECT article_id, embedding FROM latest WHERE {Q.valid('embedding', 64)}), "
+    "coded AS (SELECT article_id, embedding, bit_count(xor(array_to_string(list_transform(embedding, "
+    f"lambda x: CASE WHEN x > 0 THEN '1' ELSE '0' END), '')::BIT, '{_SIGN_Q}'::BIT)) AS h FROM v), "
+    "short AS (SELECT * FROM coded ORDER BY h, article_id LIMIT 100) "
+    + Q.page(f"SELECT article_id, {Q.cosine('embedding', 'q', 64)} AS distance FROM short, (SELECT {_Q64} AS q)",
+             "distance ASC NULLS LAST, article_id", 0, 10)
+)
+NEAREST_EXPRESSION_SQL = (
+    f"WITH {Q.LATEST_ARTICLES}, pub AS (SELECT embedding FROM latest WHERE tenant_id = {DEFAULT_TENANT} "
+    f"AND published = TRUE AND {Q.valid('embedding', 64)}), "
+    "c AS (SELECT [" + ", ".join(f"avg(embedding[{i}]::DOUBLE)" for i in range(1, 65)) + "] AS q FROM pub "
+    "HAVING count(*) > 0) "
+    + Q.page(f"SELECT article_id, CASE WHEN {Q.valid('embedding', 64)} THEN {Q.cosine('embedding', 'q', 64)} END "
+             f"AS distance FROM latest, c WHERE tenant_id = {DEFAULT_TENANT}", "distance ASC NULLS LAST, article_id", 0, 10)
+)
+SIMILAR_TO_MULTI_FIELD_SQL = (
+    f"WITH {Q.LATEST_ARTICLES}, rec AS (SELECT title FROM latest WHERE tenant_id = {DEFAULT_TENANT} "
+    "ORDER BY article_id LIMIT 1), "
+    f"src AS (SELECT l.embedding AS q FROM latest l, rec WHERE l.tenant_id = {DEFAULT_TENANT} AND l.title = rec.title "
+    f"AND {Q.valid('l.embedding', 64)} ORDER BY l.article_id LIMIT 1) "
+    + Q.page(f"SELECT l.article_id, CASE WHEN {Q.valid('l.embedding', 64)} THEN {Q.cosine('l.embedding', 'q', 64)} END "
+             f"AS distance FROM latest l, src, rec WHERE NOT (l.tenant_id = {DEFAULT_TENANT} AND l.title = rec.title)",
+             "distance ASC NULLS LAST, article_id", 0, 10)
+)

@@ -16,6 +16,11 @@ CASES = [
     ("nearest_where_pattern", S.nearest_where_pattern, S.NEAREST_WHERE_PATTERN_SQL, ["rank"]),
     ("nearest_select", S.nearest_select, S.NEAREST_SELECT_SQL, ["article_id"]),
     ("similar_to", S.similar_to_job, S.SIMILAR_TO_SQL, ["rank"]),
+    ("nearest_hamming", S.nearest_hamming, S.NEAREST_HAMMING_SQL, ["rank"]),
+    ("nearest_jaccard", S.nearest_jaccard, S.NEAREST_JACCARD_SQL, ["rank"]),
+    ("quantized_rerank_search", S.quantized_rerank_search, S.QUANTIZED_RERANK_SEARCH_SQL, ["rank"]),
+    ("nearest_expression", S.nearest_expression, S.NEAREST_EXPRESSION_SQL, ["rank"]),
+    ("similar_to_multi_field", S.similar_to_multi_field, S.SIMILAR_TO_MULTI_FIELD_SQL, ["rank"]),
 ]
 
 
