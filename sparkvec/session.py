@@ -60,9 +60,15 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # Shared cluster storage: the package is expected to be installed on
+        # the executors like any other dependency of the job.
+        _SHIPPED.add(app)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    folder = work_folder(spark, "package")
+    folder = work_folder(spark, "package").removeprefix("file:")
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, "sparkvec.zip")
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:

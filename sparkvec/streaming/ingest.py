@@ -3,11 +3,12 @@
 Both feeds are read with ``readStream`` and their declared schemas and
 unioned into one stream, so a single ``foreachBatch`` sees them in arrival
 order. The state is two tables: the best valid version per article (highest
-version number) and the latest deletion time per article. Each batch folds
-its rows into the state of the previous batch with the same maximum
-aggregates the batch merge uses; maxima are associative and commutative, so
-late rows, repeats, interleaving and batch boundaries do not change the
-result, and replaying a batch after a stop recomputes the same state.
+version number) and the latest deletion time per article. Each batch
+publishes its own contribution to both; the state is the same maximum
+aggregates over every contribution, which the batch merge uses too. Maxima
+are associative and commutative, so late rows, repeats, interleaving and
+batch boundaries do not change the result, and replaying a batch after a stop
+republishes the same contribution. Periodic compaction keeps reads short.
 Invalid versions are quarantined per batch with their reason.
 
 Optionally each batch also reports near-duplicate alerts: valid versions in
@@ -25,7 +26,7 @@ from sparkvec.functions import dense as D
 from sparkvec.operators.joins import Scoring, knn
 from sparkvec.sources import corpus as C
 from sparkvec.sources.tables import ARTICLE_COLUMNS, SCHEMAS
-from sparkvec.streaming.outputs import file_stream, publish_batch, published_batches, read_batches, read_state
+from sparkvec.streaming.outputs import file_stream, publish_batch, published_batches, read_batches
 
 VERSIONS = SCHEMAS["articles"]
 DELETIONS = T.StructType([T.StructField("article_id", T.LongType()), T.StructField("deleted_at", T.TimestampType())])
@@ -88,26 +89,45 @@ def near_duplicate_alerts(batch_valid: DataFrame, corpus: DataFrame, threshold:
     )
 
 
+def _state(spark: SparkSession, root: str, before: int) -> tuple[DataFrame, DataFrame]:
+    """(best valid version per article, latest deletion per article) from all batches before ``before``."""
+    from sparkvec.streaming.outputs import read_merged
+
+    v = read_merged(spark, f"{root}/versions", f"{root}/versions_base", before, VERSIONS)
+    d = read_merged(spark, f"{root}/deletions", f"{root}/deletions_base", before, DELETIONS)
+    versions = C.latest_versions(v).select(*ARTICLE_COLUMNS)
+    deletions = d.groupBy("article_id").agg(F.max("deleted_at").alias("deleted_at"))
+    return versions, deletions
+
+
 def run_ingest_stream(spark: SparkSession, articles_path: str, deletions_path: str, root: str, *,
                       max_files_per_trigger: int | None = None, alert_threshold: float | None = None,
-                      available_now: bool = True):
-    """Start (and with ``available_now`` run to the end of both feeds) the corpus ingest stream."""
+                      compact_every: int = 16, available_now: bool = True):
+    """Start (and with ``available_now`` run to the end of both feeds) the corpus ingest stream.
+
+    Each batch publishes only its own changes (its best valid version per
+    article and its latest deletion per article), so a batch costs in
+    proportion to its size, not to the corpus. Every ``compact_every``
+    batches the state is compacted into a base that later reads start from.
+    """
     feeds = _feeds(spark, articles_path, deletions_path, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        prev_v = read_state(spark, f"{root}/versions", batch_id, VERSIONS)
-        prev_d = read_state(spark, f"{root}/deletions", batch_id, DELETIONS)
         arts = batch.where(F.col("_kind") == "article").select(*ARTICLE_COLUMNS)
         dels = batch.where(F.col("_kind") == "deletion").select("article_id", "deleted_at")
         publish_batch(C.quarantined_versions(arts).select(*QUARANTINE.fieldNames()), f"{root}/quarantine", batch_id)
         valid = arts.where(D.is_valid("embedding", C.EMBEDDING_DIMENSIONS))
         if alert_threshold is not None:
-            corpus_before = live_corpus(prev_v, prev_d)
-            publish_batch(near_duplicate_alerts(valid, corpus_before, alert_threshold), f"{root}/alerts", batch_id)
-        versions = C.latest_versions(prev_v.unionByName(valid)).select(*ARTICLE_COLUMNS)
-        deletions = prev_d.unionByName(dels).groupBy("article_id").agg(F.max("deleted_at").alias("deleted_at"))
-        publish_batch(versions, f"{root}/versions", batch_id)
-        publish_batch(deletions, f"{root}/deletions", batch_id)
+            prev_v, prev_d = _state(spark, root, batch_id)
+            publish_batch(near_duplicate_alerts(valid, live_corpus(prev_v, prev_d), alert_threshold),
+                          f"{root}/alerts", batch_id)
+        publish_batch(C.latest_versions(valid).select(*ARTICLE_COLUMNS), f"{root}/versions", batch_id)
+        publish_batch(dels.groupBy("article_id").agg(F.max("deleted_at").alias("deleted_at")),
+                      f"{root}/deletions", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            versions, deletions = _state(spark, root, batch_id + 1)
+            publish_batch(versions, f"{root}/versions_base", batch_id)
+            publish_batch(deletions, f"{root}/deletions_base", batch_id)
 
     writer = feeds.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint")
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -120,8 +140,8 @@ def current_state(spark: SparkSession, root: str) -> DataFrame:
     """The corpus as of the last completed batch."""
     done = published_batches(spark, f"{root}/versions")
     last = done[-1][0] + 1 if done else 0
-    return live_corpus(read_state(spark, f"{root}/versions", last, VERSIONS),
-                       read_state(spark, f"{root}/deletions", last, DELETIONS))
+    versions, deletions = _state(spark, root, last)
+    return live_corpus(versions, deletions)
 
 
 def alerts(spark: SparkSession, root: str) -> DataFrame:

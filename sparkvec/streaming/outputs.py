@@ -67,6 +67,23 @@ def read_state(spark: SparkSession, root: str, before: int, schema: T.StructType
     return spark.read.schema(schema).parquet(done[-1][1])
 
 
+def read_merged(spark: SparkSession, deltas_root: str, bases_root: str, before: int, schema: T.StructType) -> DataFrame:
+    """Rows of the newest base published before ``before`` plus every delta published after it.
+
+    A base is a compacted copy of everything up to its batch id, so the union
+    holds every row any batch before ``before`` contributed, in O(changes
+    since the last compaction) files.
+    """
+    bases = published_batches(spark, bases_root, before=before)
+    since = bases[-1][0] if bases else -1
+    paths = [p for b, p in published_batches(spark, deltas_root, before=before) if b > since]
+    if bases:
+        paths.insert(0, bases[-1][1])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """``readStream`` of a Parquet feed: a folder of files, or a single file.
 

@@ -66,12 +66,12 @@ def test_ingest_restart_and_small_batches(spark, odd_dir, scratch):
         os.rename(f, os.path.join(arts_dir, os.path.basename(f)))
     os.rename(del_files[0], os.path.join(dels_dir, os.path.basename(del_files[0])))
     root = work_folder(spark, "ingest-test")
-    I.run_ingest_stream(spark, arts_dir, dels_dir, root, max_files_per_trigger=1)
+    I.run_ingest_stream(spark, arts_dir, dels_dir, root, max_files_per_trigger=1, compact_every=2)
     # Stopped; more of both feeds arrives, including a re-delivery; the job restarts on the same checkpoint.
     for f in art_files[2:] + del_files[1:]:
         target = arts_dir if "articles" in os.path.basename(f) else dels_dir
         os.rename(f, os.path.join(target, os.path.basename(f)))
-    I.run_ingest_stream(spark, arts_dir, dels_dir, root, max_files_per_trigger=1)
+    I.run_ingest_stream(spark, arts_dir, dels_dir, root, max_files_per_trigger=1, compact_every=2)
     assert rows(I.current_state(spark, root).select(*FJ.CORPUS_COLUMNS)) == rows(FJ.merge_article_changes(spark, odd_dir))
 
 
