@@ -256,3 +256,26 @@ def test_graph_search_distances_exact_and_recall(spark, sf001):
     pairs = J.radius_join(spark, sf001, radius=2.5).toPandas().set_index(["request_id", "article_id"]).distance
     for r in got.itertuples():
         assert r.distance == pairs[(r.request_id, r.article_id)]
+
+
+def test_single_query_ivf_reads_only_probed_lists(spark, sf001):
+    from sparkvec.operators.ivf import ivf_nearest
+    from sparkvec.session import work_folder
+    from sparkvec.sources.store import read_published
+
+    root = work_folder(spark, "ivf-one")
+    IJ.write_ivf_index(spark, sf001, root, lists=8)
+    cents = IJ.load_centroids(spark, root)
+    assignments = read_published(spark, f"{root}/assignments")
+    q = S.PROBE_64
+    page = ivf_nearest(assignments, cents, q, metric="cosine", k=10, probes=2, item_id="article_id",
+                       item_vector="embedding", dims=64)
+    page.collect()
+    plan = page._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [list_id" in plan and " IN (" in plan.split("PartitionFilters:")[1].split("]")[0]
+    full = ivf_nearest(assignments, cents, q, metric="cosine", k=10, probes=8, item_id="article_id",
+                       item_vector="embedding", dims=64)
+    corpus = FJ.merge_article_changes(spark, sf001)
+    from sparkvec.operators.search import nearest
+    exact = nearest(corpus, q, by="embedding", k=10, key="article_id", select=["article_id"], dimensions=64)
+    assert [tuple(r) for r in full.collect()] == [tuple(r) for r in exact.collect()]
