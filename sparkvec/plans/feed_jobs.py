@@ -106,7 +106,7 @@ def write_load_articles(spark, tables_dir, out_root: str) -> dict[str, str]:
     """Publish the clean versions table and its quarantine table."""
     feed = _feed(spark, tables_dir)
     return {
-        "article_versions": publish(L.load_articles(feed), f"{out_root}/article_versions"),
+        "article_versions": publish(L.load_articles(feed).select(*CORPUS_COLUMNS), f"{out_root}/article_versions"),
         "quarantine": publish(L.audit_vectors(feed), f"{out_root}/article_quarantine"),
     }
 
