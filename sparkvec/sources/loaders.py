@@ -136,3 +136,43 @@ def valid_images(images: DataFrame, dimensions: int = FINGERPRINT_BITS) -> DataF
     """Images with valid bits, keeping their other columns, plus packed ``words``."""
     reason = B.bits_reason("bits", dimensions)
     return images.where(reason.isNull()).withColumn("words", B.pack_bits(B.trim_bits("bits"), dimensions))
+
+
+# -- text and other shapes ---------------------------------------------------------------
+
+
+def parse_dense_text(text: Column | str) -> Column:
+    """``[0.1,0.2,...]`` text to ``array<float>`` (null for null or unparsable text)."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.from_json(c, "array<float>")
+
+
+def parse_sparse_text(text: Column | str) -> Column:
+    """``{i:v,...}/n`` text to ``struct<dimensions:int, indices:array<int>, values:array<float>>``.
+
+    Entries are sorted by index; the text form is the one written by
+    :func:`sparkvec.sources.exports.export_sparse`.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    body = F.regexp_extract(c, r"^\{(.*)\}/\d+$", 1)
+    dims = F.regexp_extract(c, r"/(\d+)$", 1).cast("int")
+    pairs = F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ","))
+    entries = F.array_sort(F.transform(pairs, lambda p: F.struct(
+        F.split(p, ":")[0].cast("int").alias("i"), F.split(p, ":")[1].cast("float").alias("v"))))
+    return F.struct(dims.alias("dimensions"), entries["i"].alias("indices"), entries["v"].alias("values"))
+
+
+def sparse_from_dense(v: Column | str) -> Column:
+    """Dense array to ``struct<dimensions, indices, values>`` keeping the non-zero elements (one-based)."""
+    c = F.col(v) if isinstance(v, str) else v
+    kept = F.filter(F.transform(c, lambda x, i: F.struct((i + 1).alias("i"), x.cast("float").alias("v"))),
+                    lambda e: e["v"] != 0)
+    return F.struct(F.size(c).alias("dimensions"), kept["i"].alias("indices"), kept["v"].alias("values"))
+
+
+def sparse_from_map(m: Column | str, dimensions: int) -> Column:
+    """``map<int, float>`` of one-based index to value, to a sparse struct (zeros dropped, sorted)."""
+    c = F.col(m) if isinstance(m, str) else m
+    kept = F.filter(F.array_sort(F.map_entries(c)), lambda e: e["value"] != 0)
+    return F.struct(F.lit(dimensions).alias("dimensions"), kept["key"].cast("array<int>").alias("indices"),
+                    kept["value"].cast("array<float>").alias("values"))

@@ -60,3 +60,26 @@ def test_wide_vector_mean_matches_column_form(spark):
             assert wide[g][1] is None
         else:
             assert np.allclose(wide[g][1], vec, rtol=0, atol=1e-12)
+
+
+def test_text_loaders_round_trip(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from sparkvec.sources import exports as X
+    from sparkvec.sources import loaders as L
+
+    dense = FJ.export_dense_text(spark, sf0001).join(FJ.merge_article_changes(spark, sf0001), "article_id")
+    got = dense.select("embedding", L.parse_dense_text("vector_text").alias("back")).collect()
+    assert got and all(r["embedding"] == r["back"] for r in got)
+    vecs = FJ.load_sparse_vectors(spark, sf0001)
+    text = X.export_sparse(vecs, "article_id").join(vecs, "article_id")
+    back = text.select("indices", "values", L.parse_sparse_text("vector_text").alias("s")).collect()
+    assert all(r["s"]["indices"] == r["indices"] and r["s"]["values"] == r["values"] and r["s"]["dimensions"] == 30000
+               for r in back)
+    df = spark.createDataFrame([([0.0, 1.5, 0.0, -2.0],)], "v array<float>")
+    s = df.select(L.sparse_from_dense("v").alias("s")).first()["s"]
+    assert (s["dimensions"], s["indices"], s["values"]) == (4, [2, 4], [1.5, -2.0])
+    m = spark.createDataFrame([({10: 1.0, 2: 3.0, 5: 0.0},)], "m map<int,float>")
+    s = m.select(L.sparse_from_map("m", 30).alias("s")).first()["s"]
+    assert (s["dimensions"], s["indices"], s["values"]) == (30, [2, 10], [3.0, 1.0])
+
