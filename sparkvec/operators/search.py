@@ -79,6 +79,13 @@ def check_bit_query(q: str, dimensions: int) -> str:
 # -- distance to a query ------------------------------------------------------------------
 
 
+def round_half_column(df: DataFrame, column: str, dimensions: int | None) -> DataFrame:
+    """Replace ``column`` by its half-precision rounding, computed once per row (null when invalid)."""
+    v = F.col(column)
+    ok = D.is_valid(v, dimensions) if dimensions else D.has_bad_element(v) == F.lit(False)
+    return df.withColumn(column, F.when(ok, D.round_half(v)))
+
+
 def query_distance(
     df: DataFrame, column: str, family: str, metric: str, query, dimensions: int | None
 ) -> Column:
@@ -97,9 +104,9 @@ def query_distance(
             sq_q = F.lit(D.python_squared_norm(vals))
         dims = dimensions
         if family == "half":
-            rounded = D.round_half(v)
-            ok = D.is_valid(v, dims) & D.fits_half(rounded) if dims else D.fits_half(rounded)
-            v = rounded
+            # The column holds vectors already rounded to half precision by
+            # round_half_column (null where the stored vector is invalid).
+            ok = v.isNotNull() & D.fits_half(v)
         else:
             ok = D.is_valid(v, dims) if dims else F.lit(True)
         from sparkvec.functions.metrics import dense_distance
@@ -176,6 +183,8 @@ def nearest(
     dims = dimensions if dimensions is not None else declared_dimensions(df, column)
     if family == "sparse" and dims is None:
         raise ValueError("sparse search needs dimensions=")
+    if family == "half":
+        df = round_half_column(df, column, dims)
     cols = list(select) if select is not None else list(df.columns)
     for name in RESERVED:
         if name in cols and (name == "distance" and include_distance or name == "similarity" and include_similarity):

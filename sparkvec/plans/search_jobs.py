@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from sparkvec.functions import bits as B
 from sparkvec.functions import dense as D
-from sparkvec.functions.metrics import DEFAULT_LIMIT, resolve_metric
+from sparkvec.functions.metrics import DEFAULT_LIMIT
 from sparkvec.operators.columns import tag_vector
 from sparkvec.operators.search import nearest, similar_to, within_distance
 from sparkvec.plans import sqltext as Q
 from sparkvec.sources.corpus import EMBEDDING_DIMENSIONS, TITLE_DIMENSIONS
-from sparkvec.sources.loaders import bit_vectors, sparse_vectors
+from sparkvec.sources.loaders import sparse_vectors
 from sparkvec.sources.tables import read_table
 
 LATEST = ("article_id", "version")
@@ -310,10 +310,6 @@ SIMILAR_TO_SQL = (
              "distance ASC NULLS LAST, article_id", 0, 10)
 )
 
-
-def metric_for(metric: str) -> str:
-    return resolve_metric(metric, "dense")
-
 _VALID_BITS = (
     "img AS (SELECT image_id, CASE WHEN length(t) = 256 AND regexp_full_match(t, '[01]*') THEN t END AS t "
     "FROM (SELECT image_id, regexp_replace(bits, '^\\s+|\\s+$', '', 'g') AS t FROM image_fingerprints))"

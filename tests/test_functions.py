@@ -160,6 +160,7 @@ def test_bits_round_trip_and_reasons(spark):
     back = [r[0] for r in df.select(B.unpack_bits(B.pack_bits("bits", 256), 256)).collect()]
     assert back == strings
     assert B.python_words("1" * 64) == [-1]
+    # Malformed fingerprints made up for the test: missing, too short, a stray character, padded.
     odd = spark.createDataFrame([(None,), ("01" * 64,), ("0" * 255 + "2",), ("  " + "1" * 256 + "\n",)], "bits string")
     assert [r[0] for r in odd.select(B.bits_reason("bits", 256)).collect()] == ["null", "length", "character", None]
 

@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from sparkvec.operators.joins import Scoring, knn
 from sparkvec.plans import aggregate_jobs as A
@@ -279,3 +278,24 @@ def test_single_query_ivf_reads_only_probed_lists(spark, sf001):
     from sparkvec.operators.search import nearest
     exact = nearest(corpus, q, by="embedding", k=10, key="article_id", select=["article_id"], dimensions=64)
     assert [tuple(r) for r in full.collect()] == [tuple(r) for r in exact.collect()]
+
+
+def test_nearest_half_equals_search_on_rounded_values(spark, odd_dir):
+    arts = _latest(_table(odd_dir, "articles"))
+    q = np.asarray(S.PROBE_64, dtype=np.float64).astype(np.float16).astype(np.float64)
+    rows = []
+    for a, v in zip(arts.article_id, arts.embedding):
+        d = None
+        if _valid(v):
+            with np.errstate(over="ignore"):
+                h = np.asarray(v, dtype=np.float32).astype(np.float16)
+            if np.all(np.isfinite(h)):
+                x = h.astype(np.float64)
+                nx, nq = np.sqrt(np.dot(x, x)), np.sqrt(np.dot(q, q))
+                d = None if nx == 0 else 1 - max(-1.0, min(1.0, np.dot(x, q) / (nx * nq)))
+        rows.append((d is None, d if d is not None else 0.0, int(a)))
+    want = sorted(rows)[:10]
+    got = S.nearest_half(spark, odd_dir).orderBy("rank").collect()
+    assert [r["article_id"] for r in got] == [a for _, _, a in want]
+    for r, (_, d, _) in zip(got, want):
+        assert r["distance"] == pytest.approx(d, abs=1e-12)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sparkvec.operators.aggregates import avg_vector, grouped_vector_mean
 from sparkvec.plans import feed_jobs as FJ
@@ -18,7 +19,7 @@ from sparkvec.sources.tables import SchemaMismatch, read_table
 def test_feed_with_other_columns_is_refused(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="sparkvec-schema-test-")
     t = pq.read_table(os.path.join(sf0001, "articles.parquet"))
-    # The same feed with a column retyped, as a producer might deliver by mistake.
+    # A feed with a column retyped, made up for the test (as a producer might deliver it by mistake).
     bad = t.set_column(t.schema.get_field_index("version"), "version", t.column("version").cast(pa.int64()))
     pq.write_table(bad, os.path.join(folder, "articles.parquet"))
     with pytest.raises(SchemaMismatch):
@@ -51,7 +52,7 @@ def test_wide_vector_mean_matches_column_form(spark):
     df = spark.createDataFrame(data, "g int, v array<double>")
     wide = {r["g"]: (r["n"], r["vector"]) for r in grouped_vector_mean(df, ["g"], "v").collect()}
     narrow = {r["g"]: (r["n"], r["c"]) for r in df.groupBy("g").agg(
-        __import__("pyspark.sql.functions", fromlist=["count"]).count("v").alias("n"),
+        F.count("v").alias("n"),
         avg_vector("v", 40).alias("c")).collect()}
     assert set(wide) == set(narrow)
     for g, (n, vec) in narrow.items():
@@ -63,8 +64,6 @@ def test_wide_vector_mean_matches_column_form(spark):
 
 
 def test_text_loaders_round_trip(spark, sf0001):
-    from pyspark.sql import functions as F
-
     from sparkvec.sources import exports as X
     from sparkvec.sources import loaders as L
 
