@@ -227,3 +227,49 @@ DENSE_PAIR_DISTANCES_SQL = (
     f"CASE WHEN ok THEN 0.0 - {Q.dot('a', 'b', 64)} END AS negative_inner_product, "
     f"CASE WHEN ok THEN {_SIM} END AS cosine_similarity, CASE WHEN ok THEN 1.0 - {_SIM} END AS cosine_distance FROM j"
 )
+
+SPARSE_VECTORS_CTE = (
+    "kept AS (SELECT article_id, term_index, max(weight) AS w FROM term_weights WHERE term_index BETWEEN 1 AND 30000 "
+    "AND weight IS NOT NULL AND NOT isnan(weight) AND NOT isinf(weight) AND weight <> 0 GROUP BY 1, 2), "
+    "lists AS (SELECT article_id, list(term_index ORDER BY term_index) AS indices, "
+    "list(w ORDER BY term_index) AS vals FROM kept GROUP BY 1), "
+    "sv AS (SELECT a.article_id, 30000 AS dimensions, coalesce(l.indices, []::INTEGER[]) AS indices, "
+    "coalesce(l.vals, []::FLOAT[]) AS vals FROM (SELECT DISTINCT article_id FROM term_weights) a "
+    "LEFT JOIN lists l USING (article_id))"
+)
+LOAD_SPARSE_VECTORS_SQL = f"WITH {SPARSE_VECTORS_CTE} SELECT article_id, dimensions, indices, vals AS \"values\" FROM sv"
+
+
+def _sparse_parts(q: dict) -> dict:
+    """DuckDB expressions of the sparse measures between ``sv`` rows and the literal query ``q``."""
+    items = sorted((int(i), float(v)) for i, v in q.items() if float(v) != 0.0)
+    qmap = "MAP {" + ", ".join(f"{i}: {v!r}::DOUBLE" for i, v in items) + "}"
+    qidx = "[" + ", ".join(str(i) for i, _ in items) + "]"
+    qsq = 0.0
+    for _, v in items:
+        qsq += v * v
+    a_at = "coalesce(vals[list_position(indices, j)]::DOUBLE, 0.0)"
+    b_at = f"coalesce({qmap}[j], 0.0)"
+    union = f"list_sort(list_distinct(list_concat(indices, {qidx})))"
+    dot = (f"coalesce(list_reduce(list_transform(range(1, len(indices) + 1), lambda p: vals[p]::DOUBLE * "
+           f"coalesce({qmap}[indices[p]], 0.0)), lambda s, x: s + x), 0.0)")
+    sq = "coalesce(list_reduce(list_transform(vals, lambda x: x::DOUBLE * x::DOUBLE), lambda s, x: s + x), 0.0)"
+    l1 = (f"coalesce(list_reduce(list_transform({union}, lambda j: abs({a_at} - {b_at})), "
+          "lambda s, x: s + x), 0.0)")
+    l2 = (f"sqrt(coalesce(list_reduce(list_transform({union}, lambda j: ({a_at} - {b_at}) * ({a_at} - {b_at})), "
+          "lambda s, x: s + x), 0.0))")
+    sim = f"(({dot}) / (sqrt({sq}) * sqrt({qsq!r})))"
+    clamped = (f"CASE WHEN ({sq}) = 0 OR {qsq!r} = 0 THEN NULL WHEN {sim} > 1 THEN 1.0 WHEN {sim} < -1 THEN -1.0 "
+               f"ELSE {sim} END")
+    return {"dot": dot, "l1": l1, "l2": l2, "sim": clamped}
+
+
+_SP = _sparse_parts(PROBE_SPARSE)
+SPARSE_DISTANCES_SQL = (
+    f"WITH {SPARSE_VECTORS_CTE} SELECT article_id, {_SP['dot']} AS inner_product, "
+    f"0.0 - {_SP['dot']} AS negative_inner_product, {_SP['l1']} AS l1, {_SP['l2']} AS l2, "
+    f"{_SP['sim']} AS cosine_similarity, 1.0 - {_SP['sim']} AS cosine_distance FROM sv"
+)
+NEAREST_SPARSE_SQL = f"WITH {SPARSE_VECTORS_CTE} " + Q.page(
+    f"SELECT article_id, 1.0 - {_SP['sim']} AS distance FROM sv", "distance ASC NULLS LAST, article_id", 0, 10
+)

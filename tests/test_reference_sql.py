@@ -11,6 +11,7 @@ from sparkvec.plans import aggregate_jobs as A
 from sparkvec.plans import feed_jobs as FJ
 from sparkvec.plans import join_jobs as J
 from sparkvec.plans import request_jobs as R
+from sparkvec.plans import search_jobs as S
 from sparkvec.plans import vector_jobs as V
 from tests.oracle import assert_same, duck
 
@@ -31,7 +32,10 @@ EXACT = [
     (V.vector_subtract, V.VECTOR_SUBTRACT_SQL, ["article_id", "version"]),
     (V.embedding_version_drift, V.EMBEDDING_VERSION_DRIFT_SQL, ["article_id", "version"]),
     (V.dense_pair_distances, V.DENSE_PAIR_DISTANCES_SQL, ["request_id", "article_id"]),
+    (V.sparse_distances, V.SPARSE_DISTANCES_SQL, ["article_id"]),
+    (FJ.load_sparse_vectors, V.LOAD_SPARSE_VECTORS_SQL, ["article_id"]),
     (V.bit_pair_distances, J.BIT_PAIR_DISTANCES_SQL, ["image_a", "image_b"]),
+    (S.nearest_sparse, V.NEAREST_SPARSE_SQL, ["rank"]),
     (J.knn_join, J.KNN_JOIN_SQL, ["request_id", "rank"]),
     (J.knn_join_grouped, J.KNN_JOIN_GROUPED_SQL, ["request_id", "rank"]),
     (J.radius_join, J.RADIUS_JOIN_SQL, ["request_id", "article_id"]),
