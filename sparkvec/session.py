@@ -50,9 +50,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers.
 
     Jobs that score blocks in Python send their functions to the workers by
-    reference. When the package is not installed there, a zip of it is added
-    once per application with ``addPyFile`` (written under the shared
-    checkpoint folder, from where Spark distributes it).
+    reference. When the work folder is local (a single machine or a test), a
+    zip of the package is written there and added once per application with
+    ``addPyFile``, from where Spark distributes it; on shared cluster storage
+    the package is expected to be installed on the executors.
     """
     import zipfile
 
