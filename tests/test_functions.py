@@ -208,3 +208,22 @@ def test_validation_reasons(spark):
     got = [r[0] for r in df.select(D.invalid_reason("v", 2)).collect()]
     assert got == [None, "null", "dimensions", "null_element", "not_finite", "not_finite", "dimensions"]
     assert [r[0] for r in df.select(D.is_valid("v", 2)).collect()] == [True] + [False] * 6
+
+
+def test_latest_version_decides_filters_and_vectors(spark):
+    # A change feed made up for the test: article 1 moves from tenant 7 to tenant 8 in version 2.
+    rows = [
+        (1, 1, 7, [1.0, 0.0, 0.0]),
+        (1, 2, 8, [0.0, 1.0, 0.0]),
+        (2, 1, 7, [0.8, 0.6, 0.0]),
+        (2, 1, 7, [0.8, 0.6, 0.0]),
+        (3, 3, 7, None),
+    ]
+    df = tag_vector(spark.createDataFrame(rows, "id int, version int, tenant int, embedding array<float>"),
+                    "embedding", "dense", 3)
+    got = nearest(df, Q, key="id", select=["id"], where=F.col("tenant") == 7, latest=("id", "version")).collect()
+    assert [r["id"] for r in got] == [2, 3]
+    assert got[1]["distance"] is None
+    moved = nearest(df, Q, key="id", select=["id"], latest=("id", "version")).collect()
+    assert [(r["id"], round(r["distance"], 6)) for r in moved[:2]] == [(2, 0.2), (1, 1.0)]
+    assert ids(similar_to(df, {"id": 2}, key="id", select=["id"], latest=("id", "version"))) == [1, 3]
