@@ -227,3 +227,16 @@ def test_latest_version_decides_filters_and_vectors(spark):
     moved = nearest(df, Q, key="id", select=["id"], latest=("id", "version")).collect()
     assert [(r["id"], round(r["distance"], 6)) for r in moved[:2]] == [(2, 0.2), (1, 1.0)]
     assert ids(similar_to(df, {"id": 2}, key="id", select=["id"], latest=("id", "version"))) == [1, 3]
+
+
+def test_connected_components_on_chains(spark):
+    from sparkvec.operators.components import connected_components
+
+    chain = [(i, i + 1) for i in range(100, 140)]
+    edges = chain + [(7, 3), (3, 9), (50, 60), (60, 50)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r["vertex"]: r["component"] for r in connected_components(df).collect()}
+    assert {v: got[v] for v in (100, 120, 140)} == {100: 100, 120: 100, 140: 100}
+    assert {got[3], got[7], got[9]} == {3}
+    assert got[50] == got[60] == 50
+    assert len(got) == 41 + 3 + 2
