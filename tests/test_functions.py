@@ -240,3 +240,10 @@ def test_connected_components_on_chains(spark):
     assert {got[3], got[7], got[9]} == {3}
     assert got[50] == got[60] == 50
     assert len(got) == 41 + 3 + 2
+
+
+def test_inner_product_radius_is_a_dot_product_floor(edge):
+    # Dot products with [1, 0, 0]: id 1 -> 1, 3 -> 1, 5 -> 2, 8 -> 3; a radius of -1.5 keeps dot > 1.5.
+    got = ids(within_distance(edge, Q, max_distance=-1.5, metric="innerProduct", key="id", select=["id"]))
+    assert got == [8, 5]
+    assert ids(within_distance(edge, Q, max_distance=0.0, metric="cosine", key="id", select=["id"])) == []
