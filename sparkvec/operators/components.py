@@ -1,12 +1,11 @@
 """Connected components of an undirected edge table, as iterated DataFrame joins.
 
-Each round (1) gives every vertex the smallest label among itself and its
-neighbours (a join plus a min aggregate, combined map-side, so a hub vertex
-with many edges is pre-aggregated before its shuffle) and (2) jumps pointers,
-``label(v) := label(label(v))``, which halves path lengths. Labels only
-decrease and converge to the smallest vertex id of each component, in
-O(log diameter) rounds on typical graphs. Lineage is cut every round by a
-reliable checkpoint, so a lost executor recomputes one round, not all.
+Each round gives every vertex the smallest label among itself and its
+neighbours, then jumps pointers, ``label(v) := label(label(v))``, which halves
+path lengths. Labels only fall, so the loop ends: it runs until a round changes
+none. Neighbour labels are combined map-side, so a hub vertex is aggregated
+before its shuffle. Every round is written to the reliable checkpoint folder,
+so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,23 +16,16 @@ from pyspark.sql import functions as F
 from sparkvec.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) where component is the smallest vertex id of its component."""
     e = edges.select(F.col(src).alias("v"), F.col(dst).alias("u"))
-    both = e.unionByName(e.select(F.col("u").alias("v"), F.col("v").alias("u"))).distinct()
-    both = cut_lineage(both)
-    labels = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label"))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        neigh = both.join(labels.select(F.col("v").alias("u"), F.col("label").alias("lu")), "u")
-        spread = neigh.groupBy("v").agg(F.min("lu").alias("m"))
-        stepped = labels.join(spread, "v", "left").select("v", F.least("label", F.coalesce("m", "label")).alias("label"))
-        jumped = stepped.join(
-            stepped.select(F.col("v").alias("label"), F.col("label").alias("l2")), "label", "left"
-        ).select("v", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+    both = cut_lineage(e.unionByName(e.select(F.col("u").alias("v"), F.col("v").alias("u"))).distinct())
+    labels = cut_lineage(both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("m", "v").alias("label")))
+    while True:
+        near = both.join(labels.select(F.col("v").alias("u"), "label"), "u").groupBy("v").agg(F.min("label").alias("m"))
+        stepped = labels.join(near, "v").select("v", F.col("label").alias("old"), F.least("label", "m").alias("next"))
+        roots = labels.select(F.col("v").alias("next"), F.col("label").alias("root"))
+        jumped = cut_lineage(stepped.join(roots, "next").select("v", "old", F.least("next", "root").alias("label")))
+        labels = jumped.select("v", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
