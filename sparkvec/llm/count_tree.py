@@ -21,15 +21,20 @@ def least_overlap(left: int, right: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (left + right) // (100 + percent))
 
 
+def count_vectors(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The point of each set, given one array of hashes and each set's bounds in it."""
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    places = owner * AXES + (hashes[bounds[0] : bounds[-1]] % np.uint64(AXES)).astype(np.int64)
+    return np.bincount(places, minlength=len(sizes) * AXES).reshape(-1, AXES).astype(np.int32)
+
+
 class CountTree:
-    """Sets given as one ascending hash array and each set's bounds in it."""
-
-    def __init__(self, hashes: np.ndarray, bounds: np.ndarray, percent: int) -> None:
-        self.hashes, self.bounds, self.percent = hashes, bounds, percent
-        self.sizes = np.diff(bounds)
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        cells = np.bincount(owner * AXES + (hashes % np.uint64(AXES)).astype(np.int64), minlength=len(self.sizes) * AXES)
-        self.points = cells.reshape(-1, AXES).astype(np.int32)
+    """The points of some sets, packed by size."""
+
+    def __init__(self, points: np.ndarray, percent: int) -> None:
+        self.points, self.percent = points, percent
+        self.sizes = points.sum(axis=1)
         self.order = np.lexsort((self.points[:, 0], self.sizes))
         levels = [(self.points[self.order], self.sizes[self.order])]
         while len(levels[-1][0]) > FANOUT:
@@ -51,22 +56,33 @@ class CountTree:
                 nodes = below[below < len(self.levels[depth - 1][0])]
         return self.order[nodes]
 
-    def similar(self, one: int, other: int) -> bool:
-        a, b = (self.hashes[self.bounds[x] : self.bounds[x + 1]] for x in (one, other))
-        if len(a) > len(b):
-            a, b = b, a
-        at = np.searchsorted(b, a)
-        shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-        return 100 * shared >= self.percent * (len(a) + len(b) - shared)
+    def with_partners(self, side: np.ndarray, across: bool) -> np.ndarray:
+        """Sets that the bound allows to reach the similarity with another (of the other side, if ``across``)."""
+        found = np.zeros(len(self.points), bool)
+        for one in range(len(found)):
+            near = self.near(one)
+            found[one] = (side[near] != side[one]).any() if across else len(near) > 1
+        return np.flatnonzero(found)
+
+
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets, as ascending arrays, share ``percent`` of their union."""
+    if len(one) > len(other):
+        one, other = other, one
+    at = np.searchsorted(other, one)
+    shared = int((other[np.minimum(at, len(other) - 1)] == one).sum())
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
-def spanning_links(tree: CountTree, side: np.ndarray, across: bool) -> Iterator[tuple[int, int]]:
+def spanning_links(hashes: np.ndarray, bounds: np.ndarray, percent: int, side: np.ndarray, across: bool) -> Iterator[tuple[int, int]]:
     """Similar pairs that connect all sets which similar pairs connect.
 
     A pair whose sets are connected already is not verified. With ``across``,
     only pairs of different sides count; pairs of one side are another task's.
     """
-    group = np.arange(len(tree.sizes))
+    tree = CountTree(count_vectors(hashes, bounds), percent)
+    sets = np.split(hashes, bounds[1:-1])
+    group = np.arange(len(sets))
     for one in range(len(group)):
         found = tree.near(one)
         found = found[(found < one) & (group[found] != group[one])]
@@ -74,7 +90,7 @@ def spanning_links(tree: CountTree, side: np.ndarray, across: bool) -> Iterator[
             found = found[side[found] != side[one]]
         while len(found):
             other = found[0]
-            if tree.similar(one, other):
+            if similar(sets[one], sets[other], percent):
                 yield one, int(other)
                 group[group == group[other]] = group[one]
                 found = found[group[found] != group[one]]

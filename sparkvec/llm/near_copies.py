@@ -9,9 +9,10 @@ A join over the Jaccard similarity of shingle sets, exact at any size:
    bring nothing together; nearly equal texts do.
 3. Sets that meet share the smallest set they met with (their hub). The sets of
    a hub go to one task, or to several block by block when they are many.
-4. There, group counts are the points of an R-tree (`count_tree`). It bounds
-   each overlap by summed coordinate minima, and surviving pairs are verified
-   until the similar sets are connected.
+4. There, counts of hashed shingles are the points of an R-tree (`count_tree`),
+   which bounds each overlap by summed coordinate minima. Only the sets of
+   surviving pairs are then read again and verified, until the similar ones
+   are connected.
 5. The links' connected components are the groups.
 """
 
@@ -24,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkvec.llm.count_tree import CountTree, spanning_links
-from sparkvec.llm.shared import map_batches, runs, set_filter, written
+from sparkvec.llm.count_tree import AXES, CountTree, count_vectors, spanning_links
+from sparkvec.llm.shared import binaries, map_batches, runs, set_filter, written
 from sparkvec.llm.spans import NON_BLANK, Shingles, mix, shingle_sets
 from sparkvec.operators.components import connected_components
 from sparkvec.session import ship_package
@@ -102,6 +103,19 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _with_partners(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The rows whose counts allow a similar set in their run of equal (hub, left, right)."""
+    for table in runs(batches, ["hub", "left", "right"]):
+        _, first = np.unique(table["set_key"].to_numpy(), return_index=True)
+        if len(first) < 2:
+            continue
+        table = table.take(first)
+        points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, AXES)
+        across = table["left"][0] != table["right"][0]
+        kept = CountTree(points, percent).with_partners(table["side"].to_numpy(), across)
+        yield from table.take(pa.array(kept)).drop_columns("counts").to_batches()
+
+
 def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each run of equal (hub, left, right)."""
     for table in runs(batches, ["hub", "left", "right"]):
@@ -110,9 +124,10 @@ def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
             continue
         table = table.take(first)
         lists = table["shingles"].combine_chunks()
-        tree = CountTree(lists.flatten().to_numpy().view(_U), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), percent)
+        bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         across = table["left"][0] != table["right"][0]
-        found = np.array(list(spanning_links(tree, table["side"].to_numpy(), across)), np.int64).reshape(-1, 2)
+        links = spanning_links(lists.flatten().to_numpy().view(_U), bounds, percent, table["side"].to_numpy(), across)
+        found = np.array(list(links), np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(keys[found[:, 0]]), pa.array(keys[found[:, 1]])], ["src", "dst"])
 
 
@@ -136,14 +151,16 @@ def near_copies(
             n = len(sets.counts)
             rows, cells = group_cells(sets, percent)
             own = batch.slice(sets.first_row, n)
+            points = count_vectors(sets.hashes, sets.bounds).ravel()
             yield pa.RecordBatch.from_arrays(
-                [own.column("doc_id"), own.column("row_key"), pa.array(sets.counts), pa.array(set_keys(sets).view(np.int64)), _lists(cells, np.searchsorted(rows, np.arange(n + 1)))],
-                ["doc_id", "row_key", "n_shingles", "set_key", "cells"],
+                [own.column("doc_id"), own.column("row_key"), pa.array(sets.counts), pa.array(set_keys(sets).view(np.int64)),
+                 _lists(cells, np.searchsorted(rows, np.arange(n + 1))), binaries(points.view(np.uint8), np.arange(n + 1) * 4 * AXES)],
+                ["doc_id", "row_key", "n_shingles", "set_key", "cells", "counts"],
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     described = written(
-        map_batches(texts, describe, f"doc_id {id_type}, row_key long, n_shingles long, set_key long, cells array<long>"), "shingle-groups")
+        map_batches(texts, describe, f"doc_id {id_type}, row_key long, n_shingles long, set_key long, cells array<long>, counts binary"), "shingle-groups")
     filled = described.where("n_shingles > 0")
     sets = written(filled.groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "shingle-sets")
 
@@ -169,7 +186,12 @@ def near_copies(
         members.join(blocks, "hub").withColumn("side", side).withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("row_key", "set_key", "hub", "side", F.least("side", "facing").alias("left"), F.greatest("side", "facing").alias("right")))
 
-    wanted = documents.sparkSession.sparkContext.broadcast(set_filter(members.select("row_key").distinct()))
+    by_task = ["hub", "left", "right"]
+    columns = "row_key long, set_key long, hub long, side int, left int, right int"
+    ship_package(documents.sparkSession)
+    pointed = placed.join(described.where("n_shingles > 0").select("row_key", "counts"), "row_key").repartition(*by_task).sortWithinPartitions(*by_task)
+    paired = written(pointed.mapInArrow(lambda batches: _with_partners(batches, percent), columns), "possible-copies")
+    wanted = documents.sparkSession.sparkContext.broadcast(set_filter(paired.select("row_key").distinct()))
 
     def reread(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         batch = batch.filter(pa.array(wanted.value.may_hold(batch.column("row_key").to_numpy())))
@@ -178,10 +200,8 @@ def near_copies(
             yield pa.RecordBatch.from_arrays([keys, _lists(found.hashes, found.bounds)], ["row_key", "shingles"])
 
     shingles = map_batches(texts.select("row_key", "text"), reread, "row_key long, shingles array<long>")
-    ship_package(documents.sparkSession)
     links = (
-        shingles.join(placed, "row_key").select("hub", "left", "right", "side", "set_key", "shingles")
-        .repartition("hub", "left", "right").sortWithinPartitions("hub", "left", "right")
+        shingles.join(paired, "row_key").select(*by_task, "side", "set_key", "shingles").repartition(*by_task).sortWithinPartitions(*by_task)
         .mapInArrow(lambda batches: _link(batches, percent), "src long, dst long"))
     groups = connected_components(links).select(F.col("vertex").alias("set_key"), F.col("component").alias("root"))
 
