@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkvec.llm.count_tree import AXES, CountTree, count_vectors, spanning_links
@@ -203,12 +203,12 @@ def near_copies(
     links = (
         shingles.join(paired, "row_key").select(*by_task, "side", "set_key", "shingles").repartition(*by_task).sortWithinPartitions(*by_task)
         .mapInArrow(lambda batches: _link(batches, percent), "src long, dst long"))
-    groups = connected_components(links).select(F.col("vertex").alias("set_key"), F.col("component").alias("root"))
+    groups = connected_components(written(links, "copy-links")).select(F.col("vertex").alias("set_key"), F.col("component").alias("root"))
 
     named = sets.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     first = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labels = named.join(first, "root").select("set_key", "component_id")
-    return described.join(labels, "set_key", "left").select(
+    return described.join(written(labels, "copy-groups"), "set_key", "left").select(
         "doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
@@ -219,10 +219,12 @@ def one_of_each_group(documents: DataFrame, **options) -> DataFrame:
     they are similar to nothing. Among rows of one id, the smallest ``row_key`` stays.
     """
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
-    found = near_copies(documents, **options)
+    found = written(near_copies(documents, **options), "near-copies")
     wordless = F.col("n_shingles") == 0
     first = found.where(~wordless).groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
     keep = first.select(F.col("first.row_key").alias("_key"), F.lit(True).alias("_once")).unionByName(
         found.where(wordless).select(F.col("row_key").alias("_key"), F.lit(False).alias("_once")).distinct())
-    kept = documents.withColumn("_key", F.xxhash64(id_col, text_col)).join(keep, "_key")
-    return kept.where("not _once").unionByName(kept.where("_once").dropDuplicates(["_key"])).select(*documents.columns)
+    # The join has brought the rows of a key together and sorted them, so this moves no row again.
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    kept = documents.withColumn("_key", F.xxhash64(id_col, text_col)).join(keep, "_key").withColumn("_copy", copy)
+    return kept.where("_copy = 1 or not _once").select(*documents.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to the shared work folder and read again.
 
     Later steps start from the files, so a lost executor repeats no earlier step.
+    Spark deletes a finished step's shuffle files when the driver has collected
+    the objects that refer to them, which is asked for here: in a long job with
+    a small driver they would otherwise fill the executors' disks.
     """
     path = work_folder(df.sparkSession, job)
     df.write.parquet(path)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
