@@ -22,7 +22,7 @@ from sparkvec.llm.pieces import PieceCodec, text_groups
 from sparkvec.llm.shared import binaries, map_batches
 
 #: Token rows that one recursion may produce over all of its steps.
-MOST_ROWS = 4_000_000
+MOST_ROWS = 500_000
 
 #: Rows are (place, id): the word's number in the upper half of ``place``, the token's position in the lower.
 CONTRACT = """
@@ -75,7 +75,7 @@ class SqlBpe:
                 if left is not None and right is not None:
                     pairs.append(left << 16 | right)
                     merged.append(rank)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         self.db.register("source", pa.table({"pair": pa.array(pairs, pa.int64()), "id": pa.array(merged, pa.int32())}))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM source")
         # Bytes are the characters of the same numbers, as tokens may cut a character.

@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkvec.llm.count_tree import AXES, CountTree, count_vectors, spanning_links
-from sparkvec.llm.shared import binaries, map_batches, runs, set_filter, written
+from sparkvec.llm.shared import binaries, map_batches, prepare_workers, runs, set_filter, written
 from sparkvec.llm.spans import NON_BLANK, Shingles, mix, shingle_sets
 from sparkvec.operators.components import connected_components
-from sparkvec.session import ship_package
 
 #: Shingles that one side of a comparing task holds at most (8 bytes each), unless one set has more.
 BLOCK_SHINGLES = 1 << 20
@@ -188,7 +187,7 @@ def near_copies(
 
     by_task = ["hub", "left", "right"]
     columns = "row_key long, set_key long, hub long, side int, left int, right int"
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     pointed = placed.join(described.where("n_shingles > 0").select("row_key", "counts"), "row_key").repartition(*by_task).sortWithinPartitions(*by_task)
     paired = written(pointed.mapInArrow(lambda batches: _with_partners(batches, percent), columns), "possible-copies")
     wanted = documents.sparkSession.sparkContext.broadcast(set_filter(paired.select("row_key").distinct()))

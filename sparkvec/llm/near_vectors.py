@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkvec.llm.shared import map_batches, runs, written
+from sparkvec.llm.shared import map_batches, prepare_workers, runs, written
 from sparkvec.operators.components import connected_components
-from sparkvec.session import ship_package
 
 #: Vectors on one side of a comparing task.
 PART = 4096
@@ -143,7 +142,7 @@ def near_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
     facing = F.array_union(F.array_union(_parts("parts", 0), _parts("parts_after", 1)), _parts("parts_before", -1))
     sent = sized.withColumn("side", own).withColumn("facing", F.explode(facing)).select(
         "space", F.least("side", "facing").alias("left"), F.greatest("side", "facing").alias("right"), "side", "vector_key", "copies", "vector")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     found = written(
         sent.repartition("space", "left", "right").sortWithinPartitions("space", "left", "right").mapInArrow(lambda b: _compare(b, cosine), "src long, dst long, links long"), "vector-links")
 

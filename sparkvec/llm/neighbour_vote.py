@@ -131,8 +131,11 @@ def with_votes(documents: DataFrame, model: NeighbourVote, *, text_col: str = "t
         spare = f"_{spare}"
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        scores = [shared.value.scores(w) for w in term_weights(batch.column(len(kept)))]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(scores) if scores else np.zeros(0))], [*kept, score_col])
+        row = 0
+        for weights in term_weights(batch.column(len(kept))):
+            own = batch.slice(row, len(weights))
+            yield pa.RecordBatch.from_arrays([*own.columns[:-1], pa.array(shared.value.scores(weights))], [*kept, score_col])
+            row += len(weights)
 
     rows = documents.select(*kept, documents[text_col].alias(spare))
     return map_batches(rows, convert, documents.select(*kept).schema.add(score_col, "double"))

@@ -30,9 +30,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 def character_kinds() -> np.ndarray:
     """The kind of every code point."""
     kinds = np.zeros(0x110000, np.uint8)
-    points = [*range(0xD800), *range(0xE000, 0x110000)]
-    everything = "".join(map(chr, points))
-    points = np.array(points)
+    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)])  # surrogates are no characters
+    everything = points.astype("<u4").tobytes().decode("utf-32-le")
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for found in regex.finditer(pattern, everything):
             kinds[points[found.start() : found.end()]] = kind
@@ -78,7 +77,7 @@ class PieceCodec:
     At most ``MOST_KEPT`` pieces are remembered; then memory starts afresh.
     """
 
-    MOST_KEPT = 3_000_000
+    MOST_KEPT = 1_500_000
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
         self.encode = encode
@@ -130,7 +129,7 @@ class PieceCodec:
 
 
 #: Bytes of text that one call of a codec takes, unless a single text has more.
-GROUP_BYTES = 3_000_000
+GROUP_BYTES = 1_000_000
 
 
 def text_groups(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:

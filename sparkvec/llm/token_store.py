@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkvec.llm.direct_codes import DirectCodes
 from sparkvec.llm.pieces import PieceCodec, text_groups
-from sparkvec.llm.shared import map_batches
-from sparkvec.session import ship_package
+from sparkvec.llm.shared import map_batches, prepare_workers
 
 
 @cache
@@ -50,7 +49,7 @@ def write_token_store(documents: DataFrame, tokenizer_path: str, store: str, *,
     without an id come first; rows of one id are ordered by a hash of the text.
     Other columns are not read.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     ordered = (
         documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("tie", F.xxhash64("text"))
         .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text"))
