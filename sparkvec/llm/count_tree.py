@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-AXES = 256
+AXES = 128
 FANOUT = 32
 
 

@@ -5,8 +5,9 @@ A join over the Jaccard similarity of shingle sets, exact at any size:
 1. Equal sets are one set from here on, however many documents hold it.
 2. Two sets that reach the similarity differ in at most ``d`` shingles. With
    the shingles hashed into more than ``d`` groups, some group is the same in
-   both, so sets meet where a group's whole content is equal. Common phrases
-   bring nothing together; nearly equal texts do.
+   both, so sets meet where a group's whole content is equal. Shingles that
+   many texts hold are kept apart, so that shared passages bring nothing
+   together; nearly equal texts do.
 3. Sets that meet share the smallest set they met with (their hub). The sets of
    a hub go to one task, or to several block by block when they are many.
 4. There, counts of hashed shingles are the points of an R-tree (`count_tree`),
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkvec.llm.count_tree import AXES, CountTree, count_vectors, spanning_links
-from sparkvec.llm.shared import binaries, map_batches, prepare_workers, runs, set_filter, written
+from sparkvec.llm.shared import binaries, map_batches, prepare_workers, runs, SetFilter, set_filter, written
 from sparkvec.llm.spans import NON_BLANK, Shingles, mix, shingle_sets
 from sparkvec.operators.components import connected_components
 
@@ -54,50 +55,76 @@ def set_keys(sets: Shingles) -> np.ndarray:
     return np.where(sets.counts > 0, mix(total[sets.bounds[1:]] - total[sets.bounds[:-1]] + sets.counts.astype(_U)), _U(0))
 
 
-def group_cells(sets: Shingles, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _visits(hashes: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands: np.ndarray, percent: int, salt: int, empties: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, cell) of the groups of ``rows``, and the rows with more than the spare number of empty groups.
+
+    Only with ``empties`` do these rows visit the cells of their empty groups.
+    """
+    differing = (100 - percent) * (2 * BANDS[bands + 1] - 2) // (100 + percent)
+    rows, bands, differing = (x[differing > 0] for x in (rows, bands, differing))
+    if not len(rows):
+        return np.zeros(0, np.int64), np.zeros(0, _U), rows
+    spare = 1 + differing // 8
+    groups = differing + 1 + spare
+    n = np.diff(bounds)[rows]
+    hashes = hashes[np.repeat(bounds[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+    first_group = np.cumsum(groups) - groups
+    # Hashes ascend within a set, so the groups, ranges of hashes, are runs.
+    group = ((hashes >> _U(32)) * np.repeat(groups.astype(_U), n) >> _U(32)).astype(np.int64) + np.repeat(first_group, n)
+    counts = np.bincount(group, minlength=groups.sum())
+    ends = np.cumsum(counts)
+    total = np.zeros(len(hashes) + 1, _U)
+    np.cumsum(mix(hashes), out=total[1:])
+    row = np.repeat(np.arange(len(rows)), groups)
+    place = (np.arange(len(row)) - first_group[row] + (bands[row] << 40) + (salt << 50)).astype(_U)
+    cells = mix(mix(total[ends] - total[ends - counts] + counts.astype(_U)) + mix(place + _U(1)))
+    sparse = np.bincount(row[counts == 0], minlength=len(rows)) > spare
+    visited = (counts > 0) | (sparse[row] if empties else False)
+    return rows[row[visited]], cells[visited], rows[sparse]
+
+
+def group_cells(sets: Shingles, percent: int, common: SetFilter) -> tuple[np.ndarray, np.ndarray]:
     """(row, cell): the places where a set meets every other that may be similar.
 
     A pair meets in the band of its larger set, so a set also visits the band
-    of the largest set that it can be similar to. Empty groups are equal in
-    unrelated sets. With ``spare`` further groups, that many empty ones can be
-    passed over; only a set with more of them visits their cells too.
+    of the largest set that it can be similar to. Of more groups than can
+    differ, some are equal; two exceptions keep unrelated sets apart. Common
+    shingles form one group of their own, which is never visited, so a shared
+    passage brings no sets together. Empty groups aren't visited either; there
+    are spare groups to make up for that. A set with more empty groups than
+    these also visits the cells of a second grouping, of all its shingles.
     """
-    rows_out, cells_out = [], []
+    rare = ~common.may_hold(sets.hashes)
+    rare_bounds = np.concatenate([[0], np.cumsum(rare)])[sets.bounds]
+    rare_hashes = sets.hashes[rare]
     sizes = sets.counts
     own, most = (np.searchsorted(BANDS, x, side="right") - 1 for x in (sizes, sizes * 100 // percent))
+    found = []
     for band_of, chosen in ((own, sizes > 0), (most, (most != own) & (sizes > 0))):
         rows = np.flatnonzero(chosen)
-        if not len(rows):
-            continue
-        bands = band_of[rows]
-        differing = (100 - percent) * (2 * BANDS[bands + 1] - 2) // (100 + percent)
-        spare = 1 + differing // 16
-        groups = differing + 1 + spare
-        rows, bands, groups, spare = (x[differing > 0] for x in (rows, bands, groups, spare))
-        n = sizes[rows]
-        at = np.repeat(sets.bounds[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        hashes = sets.hashes[at]
-        first_group = np.cumsum(groups) - groups
-        # Hashes ascend within a set, so the groups, ranges of hashes, are runs.
-        group = ((hashes >> _U(32)) * np.repeat(groups.astype(_U), n) >> _U(32)).astype(np.int64) + np.repeat(first_group, n)
-        counts = np.bincount(group, minlength=groups.sum())
-        ends = np.cumsum(counts)
-        total = np.zeros(len(hashes) + 1, _U)
-        np.cumsum(mix(hashes), out=total[1:])
-        row = np.repeat(np.arange(len(rows)), groups)
-        place = (np.arange(len(row)) - first_group[row] + (bands[row] << 40)).astype(_U)
-        cells = mix(mix(total[ends] - total[ends - counts] + counts.astype(_U)) + mix(place + _U(1)))
-        empty = counts == 0
-        visited = ~empty | (np.bincount(row[empty], minlength=len(rows)) > spare)[row]
-        rows_out.append(rows[row[visited]])
-        cells_out.append(cells[visited])
-    if not rows_out:
-        return np.zeros(0, np.int64), np.zeros(0, _U)
-    rows, cells = np.concatenate(rows_out), np.concatenate(cells_out)
+        *visits, sparse = _visits(rare_hashes, rare_bounds, rows, band_of[rows], percent, 0, False)
+        found += [visits, _visits(sets.hashes, sets.bounds, sparse, band_of[sparse], percent, 1, True)[:2]]
+    rows, cells = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(rows, kind="stable")
     return rows[order], cells[order]
 
 
+def common_shingles(texts: DataFrame, words: int, least: int = 20) -> SetFilter:
+    """A filter over shingles that many texts hold.
+
+    Shingles of fewer than three texts of a batch are not counted there. What
+    the filter holds decides only how much work is saved, not what is found.
+    """
+
+    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = [sets.hashes for sets in shingle_sets(batch.column("text"), words, NON_BLANK)]
+        hashes, n = np.unique(np.concatenate(found) if found else np.zeros(0, _U), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
+
+    counts = map_batches(texts.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return set_filter(written(counts.where(F.col("n") >= least).select("shingle"), "common-shingles"))
+
+
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
@@ -145,10 +172,12 @@ def near_copies(
     """
     texts = documents.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
 
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
+
     def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for sets in shingle_sets(batch.column("text"), words, NON_BLANK):
             n = len(sets.counts)
-            rows, cells = group_cells(sets, percent)
+            rows, cells = group_cells(sets, percent, common.value)
             own = batch.slice(sets.first_row, n)
             points = count_vectors(sets.hashes, sets.bounds).ravel()
             yield pa.RecordBatch.from_arrays(
