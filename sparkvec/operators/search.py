@@ -211,7 +211,7 @@ def nearest(
 
     order = _order(key)
     if k is None:
-        out = ranked.orderBy(*order)
+        out = ranked.orderBy(*order).offset(offset) if offset else ranked.orderBy(*order)
         if max_distance is not None:
             out = out.where(F.col("distance") < F.lit(float(max_distance)))
         if min_similarity is not None:

@@ -93,7 +93,7 @@ def vector_dimensions(spark, tables_dir) -> DataFrame:
     """Census of embedding lengths over distinct versions (null embeddings form one group)."""
     versions = C.distinct_versions(_feed(spark, tables_dir).select("article_id", "version", "embedding"))
     return (
-        versions.select("article_id", F.size("embedding").cast("int").alias("dimensions"))
+        versions.select("article_id", F.array_size("embedding").cast("int").alias("dimensions"))
         .groupBy("dimensions")
         .agg(F.count(F.lit(1)).alias("versions"), F.countDistinct("article_id").alias("articles"))
     )

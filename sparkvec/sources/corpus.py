@@ -53,7 +53,7 @@ def quarantined_versions(articles: DataFrame, column: str = "embedding", dimensi
     checked = articles.select(
         "article_id", "version", "tenant_id",
         invalid_reason(column, dimensions).alias("reason"),
-        F.size(column).cast("int").alias("n_elements"),
+        F.array_size(column).cast("int").alias("n_elements"),
     ).where(F.col("reason").isNotNull())
     return distinct_versions(checked)
 
