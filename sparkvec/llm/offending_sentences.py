@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkvec.llm.shared import map_batches
+from sparkvec.llm.shared import map_batches, set_filter
 from sparkvec.llm.spans import ALPHANUMERIC, Words, split_words
 
 #: Full stop, exclamation mark, question mark and line end close a sentence.
@@ -79,9 +79,19 @@ class SentenceModel:
         return cls(vocabulary, values[:-2], float(values[-2]), float(1 / (1 + np.exp(-values[-1]))))
 
 
-def _labelled(documents: DataFrame, labels: DataFrame, label_col: str, learn: Column, id_col: str, text_col: str) -> DataFrame:
-    known = labels.where(learn & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("label"))
-    return documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(known, "_id").select(F.xxhash64("_id").alias("pick"), "text", "label")
+def _possibly_labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``_id`` is in ``known``, and a few others.
+
+    The filter's size is bounded, and the join that follows is exact: only
+    labelled texts have to be shuffled for it.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(set_filter(known.select(F.xxhash64("_id").alias("id_hash"))))
+
+    def keep(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = batch.filter(pa.array(shared.value.may_hold(batch.column("id_hash").to_numpy())))
+        yield found.select(["_id", "text"])
+
+    return map_batches(texts.select("_id", "text", F.xxhash64("_id").alias("id_hash")), keep, texts.schema)
 
 
 def fit_sentences(
@@ -94,7 +104,9 @@ def fit_sentences(
     ``most`` documents, chosen by a hash of their ids. An id with several
     labels counts with the largest; null labels are left out.
     """
-    texts = _labelled(documents, labels, label_col, learn, id_col, text_col)
+    known = labels.where(learn & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("label"))
+    texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    present = texts.select("_id").join(known, "_id")
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         label = batch.column("label").to_numpy()
@@ -107,11 +119,12 @@ def fit_sentences(
         marked = np.bincount(at, label[rows] > 0, len(distinct)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(at, minlength=len(distinct))), pa.array(marked)], ["word", "n", "marked"])
 
-    totals = texts.agg(F.count("*"), F.sum(F.when(F.col("label") > 0, 1).otherwise(0))).first()
+    totals = present.agg(F.count("*"), F.sum(F.when(F.col("label") > 0, 1).otherwise(0))).first()
     if not totals[0]:
         raise ValueError("no labelled documents to learn from")
     share = (totals[1] or 0) / totals[0]
-    counts = map_batches(texts, count, "word long, n long, marked long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("marked").alias("marked"))
+    labelled = _possibly_labelled(texts, known).join(known, "_id").select("text", "label")
+    counts = map_batches(labelled, count, "word long, n long, marked long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("marked").alias("marked"))
     surplus = F.col("marked") - F.col("n") * F.lit(share)
     clear = surplus / F.sqrt(F.col("n") * F.lit(max(share * (1 - share), 1e-9)))
     words = counts.where((F.col("marked") >= 3) & (clear > 3)).orderBy(clear.desc(), "word").limit(vocabulary).select("word").toArrow()
@@ -125,7 +138,8 @@ def fit_sentences(
             lists = [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int32))) for x in (term, sentence_of_word(words)[found])]
             yield pa.RecordBatch.from_arrays([*lists, batch.column("label").slice(words.first_row, len(words.counts))], ["terms", "sentences", "label"])
 
-    sample = texts.join(texts.select("pick").distinct().orderBy("pick").limit(most), "pick")
+    picked = present.distinct().orderBy(F.xxhash64("_id"), "_id").limit(most)
+    sample = texts.join(F.broadcast(picked), "_id")
     rows = map_batches(sample.select("text", "label"), bags, "terms array<int>, sentences array<int>, label int").limit(most).toArrow().combine_chunks()
     terms, sentences = (rows[c].combine_chunks() for c in ("terms", "sentences"))
     owner = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
