@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkvec.operators import kernels as K
-from sparkvec.session import ship_package
+from sparkvec.session import cut_lineage, ship_package
 
 DEFAULT_QUERY_BLOCK = 1024
 DEFAULT_CANDIDATE_BLOCK = 4096
 # Largest query side sent to every task as a broadcast variable, in vector elements.
 BROADCAST_ELEMENTS = 2_000_000
+# Most groups whose block counts (16 bytes each) are broadcast.
+BROADCAST_GROUPS = 1_000_000
 
 
 @dataclass
@@ -296,6 +298,27 @@ def _prepare(df: DataFrame, idc: str, vec: Column | str, group: str | None, extr
     return out.where(F.col("_g").isNotNull())
 
 
+def _with_block_counts(q: DataFrame, c: DataFrame, query_block: int, candidate_block: int, grouped: bool) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the number of query and candidate blocks of each row's group.
+
+    Without groups the two counts are literals. With groups they are joined
+    by group; up to ``BROADCAST_GROUPS`` of them are broadcast, so that a hot
+    group's rows stay spread until they are dealt to its blocks.
+    """
+    def blocks(n: Column, size: int) -> Column:
+        return F.greatest(F.ceil(n / size), F.lit(1)).cast("int")
+
+    if not grouped:
+        counts = {"_nqb": blocks(F.lit(q.count()), query_block), "_ncb": blocks(F.lit(c.count()), candidate_block)}
+        return q.withColumns(counts), c.withColumns(counts)
+    qn = q.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq"))
+    cn = c.groupBy("_g").agg(F.count(F.lit(1)).alias("_nc"))
+    counts = cut_lineage(qn.join(cn, "_g").select("_g", blocks(F.col("_nq"), query_block).alias("_nqb"), blocks(F.col("_nc"), candidate_block).alias("_ncb")))
+    if counts.count() <= BROADCAST_GROUPS:
+        counts = F.broadcast(counts)
+    return q.join(counts, "_g"), c.join(counts, "_g")
+
+
 def block_join(
     queries: DataFrame,
     candidates: DataFrame,
@@ -319,19 +342,13 @@ def block_join(
     ship_package(queries.sparkSession)
     q = _prepare(queries, query_id, query_vector, group, query_columns or [], "q")
     c = _prepare(candidates, candidate_id, candidate_vector, candidate_group or group, candidate_columns or [], "c")
-    qn = q.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq"))
-    cn = c.groupBy("_g").agg(F.count(F.lit(1)).alias("_nc"))
-    plan = qn.join(cn, "_g").select(
-        "_g",
-        F.ceil(F.col("_nq") / query_block).cast("int").alias("_nqb"),
-        F.ceil(F.col("_nc") / candidate_block).cast("int").alias("_ncb"),
-    )
-    qb = q.join(plan, "_g").select(
+    q, c = _with_block_counts(q, c, query_block, candidate_block, grouped=group is not None)
+    qb = q.select(
         "*",
         F.pmod(F.xxhash64("_qid"), F.col("_nqb")).cast("int").alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)).alias("_cb"),
     ).drop("_nqb", "_ncb")
-    cb = c.join(plan, "_g").select(
+    cb = c.select(
         "*",
         F.pmod(F.xxhash64("_cid"), F.col("_ncb")).cast("int").alias("_cb"),
         F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)).alias("_qb"),

@@ -24,8 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # Only a session without a configured folder gets here (local runs, tests).
-        root = tempfile.mkdtemp(prefix="sparkvec-checkpoints-")
+        if spark.sparkContext.master.split("[")[0] == "local":
+            root = tempfile.mkdtemp(prefix="sparkvec-checkpoints-")
+        else:
+            # On a cluster, the warehouse is the one folder that all machines share.
+            root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_sparkvec_work")
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

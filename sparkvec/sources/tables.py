@@ -8,6 +8,8 @@ producer that changes its output is caught at the door.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -76,6 +78,23 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def check_files(df: DataFrame, name: str) -> DataFrame:
+    """Refuse ``df``, as read from Parquet, unless every one of its files has the declared columns and types.
+
+    Spark takes a table's schema from one file and fills columns that another
+    file lacks with nulls. Only the files' footers are read here.
+    """
+    spark, files = df.sparkSession, df.inputFiles()
+
+    def check(path: str) -> None:
+        check_schema(spark.read.parquet(unquote(path)), name)
+
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(check, files))
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 

@@ -234,7 +234,7 @@ def test_ivf_refresh_equals_fresh_assignment(spark, sf001):
 
 
 def test_bit_ivf_laws(spark, sf001):
-    rows = IJ.build_bit_ivf_index(spark, sf001, lists=8, rounds=3).toPandas()
+    rows = IJ.build_bit_ivf_index(spark, sf001, lists=8, metric="hamming", rounds=3).toPandas()
     cents = dict(zip(rows.list_id, rows.centroid))
     imgs = _table(sf001, "image_fingerprints")
     bits = {i: b.strip() for i, b in zip(imgs.image_id, imgs.bits) if b is not None}
