@@ -53,6 +53,18 @@ def knn_join(spark, tables_dir, k: int = DEFAULT_LIMIT, metric: str = "cosine")
     return _pairs(out, "request_id", "article_id")
 
 
+def knn_join_half(spark, tables_dir, k: int = DEFAULT_LIMIT, metric: str = "cosine") -> DataFrame:
+    """`knn_join` over half-precision vectors, with each article's rank at full precision (null beyond ``k``)."""
+    queries = logged_queries(spark, tables_dir).withColumn("query_vector", D.round_half("query_vector")).where(D.fits_half("query_vector"))
+    corpus = latest_corpus(spark, tables_dir).withColumn("embedding", D.round_half("embedding"))
+    corpus = corpus.withColumn("embedding", F.when(D.fits_half("embedding"), F.col("embedding")))
+    out = knn(queries, corpus, Scoring(metric=resolve_metric(metric, "dense"), k=k), query_id="request_id",
+              candidate_id="article_id", query_vector="query_vector", candidate_vector="embedding")
+    full = knn_join(spark, tables_dir, k, metric).select("request_id", "article_id", F.col("rank").alias("full_rank"))
+    return _pairs(out, "request_id", "article_id").join(full, ["request_id", "article_id"], "left").select(
+        "request_id", "rank", "article_id", "distance", "full_rank")
+
+
 def knn_join_grouped(spark, tables_dir, k: int = DEFAULT_LIMIT, metric: str = "cosine") -> DataFrame:
     """For every logged query vector, the k nearest articles of the requesting tenant."""
     m = resolve_metric(metric, "dense")

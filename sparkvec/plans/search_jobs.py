@@ -179,6 +179,19 @@ def nearest_where_pattern(spark, tables_dir, q: Sequence[float] = PROBE_64, k: i
                          latest=LATEST, dimensions=EMBEDDING_DIMENSIONS))
 
 
+def nearest_where_comparison(spark, tables_dir, q: Sequence[float] = PROBE_64, k: int = DEFAULT_LIMIT,
+                             after: str = "2025-01-01 00:00:00", until: str = "2026-01-01 00:00:00", below_version: int = 3,
+                             other_than_lang: str = "de", pattern: str = "%a%") -> DataFrame:
+    """Articles changed in a time window, seldom edited, not in one language, titles matched case-sensitively."""
+    changed = F.col("updated_at")
+    where = (
+        (changed > F.to_timestamp(F.lit(after))) & (changed <= F.to_timestamp(F.lit(until)))
+        & (F.col("version") < below_version) & (F.col("lang") != other_than_lang) & F.col("title").like(pattern)
+    )
+    return _page(nearest(_articles(spark, tables_dir), q, by="embedding", k=k, key="article_id", select=["article_id"],
+                         where=where, latest=LATEST, dimensions=EMBEDDING_DIMENSIONS))
+
+
 def nearest_expression(spark, tables_dir, tenant_id: int = DEFAULT_TENANT, k: int = DEFAULT_LIMIT) -> DataFrame:
     """A tenant's most typical articles: ranked by cosine distance to its published centroid.
 
@@ -295,6 +308,10 @@ NEAREST_WHERE_MEMBERSHIP_SQL = _dense_page_sql(
 )
 NEAREST_WHERE_NULL_SQL = _dense_page_sql("category IS NULL AND published IS NOT NULL")
 NEAREST_WHERE_PATTERN_SQL = _dense_page_sql("lower(title) LIKE lower('%guide%') ESCAPE '\\'")
+NEAREST_WHERE_COMPARISON_SQL = _dense_page_sql(
+    "updated_at > TIMESTAMPTZ '2025-01-01 00:00:00+00' AND updated_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00' "
+    "AND version < 3 AND lang <> 'de' AND title LIKE '%a%' ESCAPE '\\'"
+)
 NEAREST_SELECT_SQL = (
     f"WITH {Q.LATEST_ARTICLES}, scored AS (SELECT article_id, title, published, CASE WHEN "
     f"{Q.valid('embedding', 64)} THEN {Q.cosine('embedding', 'q', 64)} END AS distance "

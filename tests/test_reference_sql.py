@@ -36,6 +36,7 @@ EXACT = [
     (FJ.load_sparse_vectors, V.LOAD_SPARSE_VECTORS_SQL, ["article_id"]),
     (V.bit_pair_distances, J.BIT_PAIR_DISTANCES_SQL, ["image_a", "image_b"]),
     (S.nearest_sparse, V.NEAREST_SPARSE_SQL, ["rank"]),
+    (S.nearest_where_comparison, S.NEAREST_WHERE_COMPARISON_SQL, ["rank"]),
     (J.knn_join, J.KNN_JOIN_SQL, ["request_id", "rank"]),
     (J.knn_join_grouped, J.KNN_JOIN_GROUPED_SQL, ["request_id", "rank"]),
     (J.radius_join, J.RADIUS_JOIN_SQL, ["request_id", "article_id"]),
