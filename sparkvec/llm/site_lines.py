@@ -1,4 +1,4 @@
-"""Boilerplate lines: those that a large share of one site's pages hold."""
+"""Boilerplate lines: those that one site repeats on many of its pages."""
 
 from __future__ import annotations
 
@@ -11,12 +11,14 @@ def _line_keys(host: Column, text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(host, F.trim(line))))
 
 
-def boilerplate_lines(documents: DataFrame, *, host_col: str, text_col: str = "text", ratio: float = 0.1, least_pages: int = 10) -> DataFrame:
+def boilerplate_lines(documents: DataFrame, *, host_col: str, text_col: str = "text", ratio: float = 0.01, least_pages: int = 3) -> DataFrame:
     """``line_key, pages, host_pages`` of lines on more than ``ratio`` of their host's pages.
 
     Pages with equal text count once, so copies of a page don't turn its text
-    into boilerplate. Only lines on ``least_pages`` pages or more count: on a
-    small site every line has a high share. Rows without a host form one site.
+    into boilerplate. Few site lines stand on every page: most belong to one
+    section or template, hence the low ratio. Only lines on ``least_pages``
+    pages or more count, as on a small site every line has a high share. Rows
+    without a host form one site.
     """
     host, text = F.col(host_col), F.col(text_col)
     pages = documents.select(host.alias("host"), F.xxhash64(text).alias("page"), F.array_compact(F.array_distinct(_line_keys(host, text))).alias("lines"))

@@ -158,6 +158,13 @@ def test_site_lines(spark):
     assert got[3] == ("own text 3\n", 1) and got[50] == ("Menu\nother", 0) and got[51] == (None, 0)
 
 
+def test_site_lines_of_one_section_and_of_a_small_site(spark):
+    rows = [(i, f"own text {i}" + "\nSection menu" * (i % 40 == 0) + "\nquoted twice" * (i < 2), "large") for i in range(400)]
+    rows += [(1000 + i, f"small text {i}\nFooter", "small") for i in range(4)]
+    got = {r["doc_id"]: r["text"] for r in without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: text.replace("\nSection menu", "").replace("\nFooter", "") for i, text, _ in rows}
+
+
 def test_classifiers_on_held_out_rows(spark):
     # Made-up texts: marks between words are the bad ones, "vile" the offending word.
     rows, labels = [], []
