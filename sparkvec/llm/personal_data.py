@@ -3,7 +3,8 @@
 Four kinds have fixed forms: email addresses, IPv4 addresses, card numbers and
 phone numbers. From these seeds the contexts of identifiers are learned. A
 pattern is the word before an identifier and the identifier's shape (digits and
-letters made equal). Patterns and the strings they surround form a graph. A
+letters made equal). Groups of digits with blanks between them are one
+identifier, and their shape without a country code is a pattern too. Patterns and the strings they surround form a graph. A
 pattern scores the mean of its strings, a string the best of its patterns, in
 turn. Strings in patterns of high confidence are personal data too, such as a
 phone number whose country code is missing; their kind is ``other``.
@@ -25,8 +26,12 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}(?![\x20-]?[0-9
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-#: A word and the token after it, which holds a digit.
-CONTEXT = r"(?<!\S)\S{1,40}\s{1,3}(?=[^\s0-9]{0,60}[0-9])\S{6,60}"
+#: A token with a digit, and up to seven short groups of digits before it. Group 1 is the word before (the last 40
+#: characters of a longer one), which is not consumed: it may be an identifier itself.
+IDENTIFIER = (
+    r"(?<!\S)(?=[^\s0-9]*+[0-9])(?:(?<=((?<!\S)\S{1,40}|\S{40})\s{1,3})|)"
+    r"(?:\+?[0-9().-]{1,7}\x20(?=\(?[0-9])){0,7}+\S++"
+)
 LEAST_DIGITS = 4
 LEAST_SUPPORT = 5
 
@@ -95,6 +100,26 @@ def _shape(token: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(token), r"\p{L}+", "a"), "[0-9]", "9")
 
 
+def _identifiers(text: Column) -> Column:
+    """Spans of possible identifiers with a key of the string and the keys of its patterns.
+
+    Keys are digests, as a token without blanks can be as long as its text.
+    """
+    def described(span: Column, before: Column) -> Column:
+        # Marks around an identifier don't belong to it, but a plus sign and brackets around its first digits do.
+        parts = F.regexp_extract(span["found"], r"^(.*?)(\+?(?:\([0-9]+\)|[\p{L}0-9]).*[\p{L}0-9])", 1)
+        token = F.regexp_extract(span["found"], r"^.*?(\+?(?:\([0-9]+\)|[\p{L}0-9]).*[\p{L}0-9])", 1)
+        start = span["start"] + F.length(parts)
+        context = F.when(before.rlike("[0-9@]"), _shape(before)).otherwise(F.lower(before))
+        groups = F.regexp_replace(_shape(token), r"^\+9+\x20", "")
+        patterns = F.array(F.md5(F.concat_ws(" ", context, _shape(token)).cast("binary")), F.when(groups.contains(" "), F.md5(groups.cast("binary"))))
+        return F.struct(start.alias("start"), (start + F.length(token)).alias("end"), F.md5(token.cast("binary")).alias("token"), F.array_compact(patterns).alias("patterns"))
+
+    spans = F.zip_with(located(text, IDENTIFIER), F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(1)), lambda span, before: F.struct(span.alias("span"), before.alias("before")))
+    spans = F.filter(spans, lambda x: F.length(_digits(x["span"]["found"])) >= LEAST_DIGITS)
+    return F.transform(spans, lambda x: described(x["span"], x["before"]))
+
+
 def _learned_strings(tokens: DataFrame, rounds: int, confidence: float) -> DataFrame:
     """(pattern, token) pairs of patterns that reach ``confidence``."""
     edges = written(tokens.groupBy("pattern", "token").agg(F.max("seed").alias("seed")), "pattern-graph")
@@ -121,18 +146,13 @@ def personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = documents.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-    near = F.when(F.col("text").rlike("[0-9]{2}"), located(F.col("text"), CONTEXT)).otherwise(F.array().cast(_SPANS))
+    near = F.when(F.col("text").rlike("[0-9]"), _identifiers(F.col("text")))
     found = written(found.select("doc_id", *(spans.alias(kind) for kind, spans in _fixed_forms(F.col("text")).items()), near.alias("near")).withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
     found = found.withColumn("base", F.concat(*map(_of_kind, KINDS)))
     pairs = found.where(F.size("near") > 0).select("row", "base", F.explode("near").alias("x"))
-    context = F.regexp_extract("x.found", r"^\S+", 0)
-    core = F.regexp_extract("x.found", r"^\S+\s+[^\p{L}0-9]*(\S*[\p{L}0-9])", 1)
-    start = F.col("x.end") - F.length(F.regexp_extract("x.found", r"^\S+\s+[^\p{L}0-9]*(\S+)$", 1))
-    tokens = pairs.select("row", "base", context.alias("context"), core.alias("token"), start.alias("start")).withColumn("end", F.col("start") + F.length("token"))
-    tokens = tokens.where(F.length(_digits(F.col("token"))) >= LEAST_DIGITS).select(
-        "row", "start", "end", "token", F.concat_ws(" ", F.regexp_replace(F.lower("context"), "[0-9]", "9"), _shape(F.col("token"))).alias("pattern"),
-        F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))).alias("seed"))
+    tokens = pairs.select("row", "x.start", "x.end", "x.token", F.explode("x.patterns").alias("pattern"),
+                          F.exists("base", lambda b: (b["start"] < F.col("x.end")) & (b["end"] > F.col("x.start"))).alias("seed"))
     tokens = written(tokens, "identifier-contexts")
     learned = tokens.where("not seed").join(_learned_strings(tokens, rounds, confidence), ["pattern", "token"])
     spans = learned.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(F.lit("other").alias("kind"), "start", "end"))).alias("learned"))

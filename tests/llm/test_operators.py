@@ -16,7 +16,7 @@ from sparkvec.llm.near_copies import near_copies, one_of_each_group
 from sparkvec.llm.near_vectors import near_vectors
 from sparkvec.llm.neighbour_vote import fit_votes, with_votes
 from sparkvec.llm.offending_sentences import fit_sentences, with_sentence_scores
-from sparkvec.llm.personal_data import personal_data_digests
+from sparkvec.llm.personal_data import personal_data, personal_data_digests
 from sparkvec.llm.site_lines import without_boilerplate
 from sparkvec.llm.token_store import stored_documents, token_at, write_token_store
 from sparkvec.llm.url_models import judge_urls
@@ -144,6 +144,20 @@ def test_personal_data_positions(spark):
     assert tuple(rows[1])[1:5] == tuple(rows[2])[1:5] == (0, 0, 0, 0)
 
 
+def test_identifiers_learned_from_context(spark):
+    # Made-up numbers and addresses.
+    long = "k" * 70
+    rows = [f"call +1 (234) 555-{i:04} or mail a{i:04}@b.com {long}@{i:04}.org" for i in range(40)]
+    asked = {"see (017) 555-7713 (018) 555-7714 now": ["(017) 555-7713", "(018) 555-7714"]}
+    rows += [f"pay {'w' * 50} +44 20 79 46 {i:02} 17, +44 20 79 46 {i:02} 18" for i in range(40)]
+    asked["ring 20 79 46 55 19, 20 79 46 55 20."] = ["20 79 46 55 19", "20 79 46 55 20"]
+    rows += [f"id 200.0.0.{i}/{long}" for i in range(10, 50)]
+    asked[f"id 300.0.0.10/{long}"] = [f"300.0.0.10/{long}"]
+    texts = [*rows, *asked]
+    found = {r["doc_id"]: r["learned"] for r in personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert {t: [t[x["start"] : x["end"]] for x in found[i]] for i, t in enumerate(texts) if t in asked} == asked
+
+
 def test_urls(spark):
     urls = ["https://A.Example.org/es/1?q", "http://x.org/", "http://x.org", None, "no scheme", "http://b.com/fr/2#t", "http://b.com/de/", "http://c.net/a"]
     rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
