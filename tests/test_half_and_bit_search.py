@@ -29,3 +29,18 @@ def test_images_through_all_lists_are_the_exact_ones(spark, request, folder):
     for r in rows:
         assert list(zip(r["neighbor_ids"], r["distances"])) == exact.get(r["image_id"], [])
         assert r["recall"] == (1 if r["image_id"] in exact else None)
+
+
+def test_images_through_the_default_lists_find_nine_tenths(spark, sf001):
+    recalls = [r["recall"] for r in index_jobs.search_bit_ivf_index(spark, sf001).collect() if r["recall"] is not None]
+    assert 0.9 <= sum(recalls) / len(recalls) < 1
+
+
+def test_images_behind_empty_lists_are_found(spark, sf001, monkeypatch):
+    def with_an_empty_list(*args, train=index_jobs.ivf.train_bits):
+        cents = train(*args)
+        return cents[[0, 0, *range(1, len(cents))]]  # of two equal centroids, the second gets no images
+
+    monkeypatch.setattr(index_jobs.ivf, "train_bits", with_an_empty_list)
+    rows = index_jobs.search_bit_ivf_index(spark, sf001, probes=4, lists=4).collect()
+    assert rows and all(r["recall"] in (1, None) for r in rows)
