@@ -21,6 +21,7 @@ from sparkvec.llm.personal_data import personal_data_digests
 from sparkvec.llm.site_lines import without_boilerplate
 from sparkvec.llm.token_store import stored_documents, write_token_store
 from sparkvec.llm.url_models import judge_urls
+from sparkvec.llm.whitening import fit_whitening, whole_vectors, with_components
 from sparkvec.llm.winnowing import benchmark_hits
 from sparkvec.session import work_folder
 from sparkvec.sources.tables import read_table
@@ -98,3 +99,9 @@ def clean_site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_copies(read_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str, components: int = 4) -> DataFrame:
+    """Every embedding along the first components of all, scaled to unit variance."""
+    vectors = whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    return with_components(vectors, fit_whitening(vectors, components=components))
