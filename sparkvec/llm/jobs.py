@@ -18,6 +18,7 @@ from sparkvec.llm.near_vectors import near_vectors
 from sparkvec.llm.neighbour_vote import fit_votes, with_votes
 from sparkvec.llm.offending_sentences import fit_sentences, with_sentence_scores
 from sparkvec.llm.personal_data import personal_data_digests
+from sparkvec.llm.ranked_search import best_documents
 from sparkvec.llm.site_lines import without_boilerplate
 from sparkvec.llm.token_store import stored_documents, write_token_store
 from sparkvec.llm.url_models import judge_urls
@@ -105,3 +106,8 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str, components: int = 4)
     """Every embedding along the first components of all, scaled to unit variance."""
     vectors = whole_vectors(read_table(spark, tables_dir, "embeddings"))
     return with_components(vectors, fit_whitening(vectors, components=components))
+
+
+def search_documents(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The documents that come closest to each benchmark item by their words."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=k)
