@@ -19,7 +19,9 @@ from sparkvec.llm.neighbour_vote import fit_votes, with_votes
 from sparkvec.llm.offending_sentences import fit_sentences, with_sentence_scores
 from sparkvec.llm.personal_data import personal_data_digests
 from sparkvec.llm.ranked_search import best_documents
+from sparkvec.llm.shared import written
 from sparkvec.llm.site_lines import without_boilerplate
+from sparkvec.llm.text_outliers import fit_populations, with_text_counts, with_verdicts
 from sparkvec.llm.token_store import stored_documents, write_token_store
 from sparkvec.llm.url_models import judge_urls
 from sparkvec.llm.whitening import fit_whitening, whole_vectors, with_components
@@ -111,3 +113,11 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str, components: int = 4)
 def search_documents(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The documents that come closest to each benchmark item by their words."""
     return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=k)
+
+
+def judge_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document keeps the quality rules, with the counts they judge."""
+    counted = with_text_counts(read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text"))
+    counted = written(counted.drop("text"), "text-counts")
+    judged = with_verdicts(counted, fit_populations(counted))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
