@@ -15,7 +15,7 @@ from sparkvec.llm.bpe_sql import encode_and_decode
 from sparkvec.llm.jobs import GOOD_FROM, fold, vocabulary_file
 from sparkvec.llm.near_copies import one_of_each_group
 from sparkvec.llm.neighbour_vote import fit_votes, with_votes
-from sparkvec.llm.shared import written
+from sparkvec.llm.shared import unused, written
 from sparkvec.llm.site_lines import without_boilerplate
 from sparkvec.llm.winnowing import without_benchmark
 from sparkvec.sources.tables import read_table
@@ -24,7 +24,8 @@ from sparkvec.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = fit_votes(docs, read_table(spark, sf_dir, "labels"), label_col="quality", learn=fold(5) != 0)
-    return with_votes(docs, model, score_col="_quality").where(F.col("_quality") >= GOOD_FROM).select(*docs.columns)
+    score = unused("_quality", docs.columns)
+    return with_votes(docs, model, score_col=score).where(F.col(score) >= GOOD_FROM).select(*docs.columns)
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
