@@ -4,6 +4,10 @@ Each task runs DuckDB in its own process on its own rows, with one thread and
 bounded memory. Tokens are rows with their word and position. A step of the recursion
 joins each token and its right neighbour with the merge table and contracts the
 leftmost pair of the smallest rank in every word, until no word has such a pair.
+
+A step works on all tokens of a word, so a word's cost grows with the square of
+its length. Words of more than ``LONGEST`` bytes, such as pages without blanks, are
+therefore contracted in the same order from a heap of pairs.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -24,6 +29,9 @@ from sparkvec.llm.shared import binaries, map_batches
 #: Token rows that one recursion may produce over all of its steps.
 MOST_ROWS = 500_000
 
+#: Bytes of the longest words that the recursive query contracts.
+LONGEST = 512
+
 #: Rows are (place, id): the word's number in the upper half of ``place``, the token's position in the lower.
 CONTRACT = """
 WITH RECURSIVE steps(place, id, step) AS (
@@ -81,6 +89,7 @@ class SqlBpe:
         # Bytes are the characters of the same numbers, as tokens may cut a character.
         self.db.register("source", pa.table({"id": pa.array(list(ranks.values()), pa.int32()), "text": [t.decode("latin-1") for t in ranks]}))
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM source")
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.codec = PieceCodec(self.encode_pieces)
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +99,9 @@ class SqlBpe:
         lengths = np.array([len(p) for p in raw])
         todo = np.flatnonzero(np.array(whole) < 0)
         out: list[np.ndarray] = [np.array([w], np.int32) for w in whole]
+        for word in todo[lengths[todo] > LONGEST]:
+            out[word] = self._contract_long(raw[word])
+        todo = todo[lengths[todo] <= LONGEST]
         todo = todo[np.argsort(lengths[todo], kind="stable")]
         while len(todo):
             # A word of n bytes makes at most n * n / 2 rows.
@@ -114,6 +126,32 @@ class SqlBpe:
             if int(found["step"].to_numpy().max()) < most:
                 return words
 
+    def _contract_long(self, word: bytes) -> np.ndarray:
+        """Ids of one word: the pair with the smallest rank, leftmost first, comes off the heap next."""
+        n = len(word)
+        ids = self.bytes[np.frombuffer(word, np.uint8)].tolist()
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def pair(left: int) -> tuple[int, int, int, int] | None:
+            right = after[left]
+            merged = self.ranks.get(self.tokens[ids[left]] + self.tokens[ids[right]]) if right < n else None
+            return None if merged is None else (merged, left, ids[left], ids[right])
+
+        heap = [found for left in range(n) if (found := pair(left))]
+        heapify(heap)
+        while heap:
+            merged, left, *old = heappop(heap)
+            right = after[left]
+            if right >= n or [ids[left], ids[right]] != old:
+                continue  # One of the two has been merged since.
+            ids[left], ids[right], after[left] = merged, -1, after[right]
+            if after[left] < n:
+                before[after[left]] = left
+            for start in (before[left], left):
+                if start >= 0 and (found := pair(start)):
+                    heappush(heap, found)
+        return np.array([i for i in ids if i >= 0], np.int32)
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """The bytes of each text; empty for one without ids."""
         counts = np.diff(bounds)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkvec.llm.count_tree import AXES, CountTree, count_vectors, spanning_links
-from sparkvec.llm.shared import binaries, map_batches, prepare_workers, runs, SetFilter, set_filter, written
+from sparkvec.llm.shared import binaries, map_batches, prepare_workers, runs, SetFilter, set_filter, unused, written
 from sparkvec.llm.spans import NON_BLANK, Shingles, mix, shingle_sets
 from sparkvec.operators.components import connected_components
 
@@ -250,9 +250,10 @@ def one_of_each_group(documents: DataFrame, **options) -> DataFrame:
     found = written(near_copies(documents, **options), "near-copies")
     wordless = F.col("n_shingles") == 0
     first = found.where(~wordless).groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
-    keep = first.select(F.col("first.row_key").alias("_key"), F.lit(True).alias("_once")).unionByName(
-        found.where(wordless).select(F.col("row_key").alias("_key"), F.lit(False).alias("_once")).distinct())
+    key, once, place = (unused(name, documents.columns) for name in ("_key", "_once", "_copy"))
+    keep = first.select(F.col("first.row_key").alias(key), F.lit(True).alias(once)).unionByName(
+        found.where(wordless).select(F.col("row_key").alias(key), F.lit(False).alias(once)).distinct())
     # The join has brought the rows of a key together and sorted them, so this moves no row again.
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    kept = documents.withColumn("_key", F.xxhash64(id_col, text_col)).join(keep, "_key").withColumn("_copy", copy)
-    return kept.where("_copy = 1 or not _once").select(*documents.columns)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    kept = documents.withColumn(key, F.xxhash64(id_col, text_col)).join(keep, key).withColumn(place, copy)
+    return kept.where((F.col(place) == 1) | ~F.col(once)).select(*documents.columns)

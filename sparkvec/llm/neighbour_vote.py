@@ -61,7 +61,10 @@ def term_weights(texts: pa.Array) -> Iterator[np.ndarray]:
 
 @dataclass
 class NeighbourVote:
-    """Labelled vectors of unit length, and the projection that makes them from term weights."""
+    """Labelled vectors of unit length, and the projection that makes them from term weights.
+
+    Without labels nothing votes, and every text scores a half.
+    """
 
     means: np.ndarray
     projection: np.ndarray
@@ -72,12 +75,18 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, weights: np.ndarray, labels: np.ndarray) -> NeighbourVote:
-        means = weights.mean(axis=0)
-        centred = weights - means
-        _, basis = np.linalg.eigh(centred.T @ centred)
+        """The model of labelled texts; ``weights`` may be half-precision, as only blocks of them are widened."""
+        blocks = [slice(row, row + 512) for row in range(0, len(weights), 512)]
+        means = sum((weights[b].sum(axis=0, dtype=np.float64) for b in blocks), np.zeros(TERMS)) / max(len(weights), 1)
+        means = means.astype(np.float32)
+        products = np.zeros((TERMS, TERMS), np.float32)
+        for block in blocks:
+            centred = weights[block] - means
+            products += centred.T @ centred
+        _, basis = np.linalg.eigh(products)
         projection = np.ascontiguousarray(basis[:, : -DIMENSIONS - 1 : -1])
-        model = cls(means, projection, np.zeros(0), labels.astype(np.float32))
-        model.vectors = model.project(weights)
+        model = cls(means, projection, np.zeros((0, DIMENSIONS), np.float32), labels.astype(np.float32))
+        model.vectors = np.concatenate([model.vectors, *(model.project(weights[b]) for b in blocks)])
         return model
 
     def project(self, weights: np.ndarray) -> np.ndarray:
@@ -86,7 +95,9 @@ class NeighbourVote:
 
     def scores(self, weights: np.ndarray, block: int = 256) -> np.ndarray:
         """The similarity-weighted share of label 1 among each text's nearest labelled vectors."""
-        k, out = min(self.neighbours, len(self.labels)), np.zeros(len(weights))
+        k, out = min(self.neighbours, len(self.labels)), np.full(len(weights), 0.5)
+        if not k:
+            return out
         for row in range(0, len(weights), block):
             cosines = self.project(weights[row : row + block]) @ self.vectors.T
             nearest = np.argpartition(cosines, -k, axis=1)[:, -k:]
@@ -113,10 +124,10 @@ def fit_votes(documents: DataFrame, labels: DataFrame, *, label_col: str, learn:
 
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(known, "_id").select("text", "label")
     rows = map_batches(texts, convert, "weights binary, label double").limit(most).toArrow()
-    if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
-    weights = np.frombuffer(b"".join(rows["weights"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
-    return NeighbourVote.fit(weights, rows["label"].to_numpy())
+    packed, labels = rows["weights"].combine_chunks().cast(pa.binary(2 * TERMS)), rows["label"].to_numpy()
+    del rows
+    weights = np.frombuffer(packed.buffers()[1] or b"", np.float16)[packed.offset * TERMS :][: len(packed) * TERMS]
+    return NeighbourVote.fit(weights.reshape(-1, TERMS), labels)
 
 
 def with_votes(documents: DataFrame, model: NeighbourVote, *, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkvec.llm.shared import map_batches, set_filter
+from sparkvec.llm.shared import map_batches, set_filter, written
 from sparkvec.llm.spans import ALPHANUMERIC, Words, split_words
 
 #: Full stop, exclamation mark, question mark and line end close a sentence.
@@ -95,14 +96,16 @@ def _possibly_labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def fit_sentences(
-    documents: DataFrame, labels: DataFrame, *, label_col: str, learn: Column, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = 2000, most: int = 20_000,
+    documents: DataFrame, labels: DataFrame, *, label_col: str, learn: Column, id_col: str = "doc_id", text_col: str = "text", by_chance: int = 100, most: int = 20_000,
 ) -> SentenceModel:
     """Learn from the rows of ``labels`` that meet ``learn``.
 
-    Words are counted in all labelled documents; the ``vocabulary`` words that
-    label 1 favours most clearly are kept. Weights are fitted to at most
-    ``most`` documents, chosen by a hash of their ids. An id with several
-    labels counts with the largest; null labels are left out.
+    Words are counted in all labelled documents. Every word is kept that label 1
+    favours clearly; the more words there are, the clearer it must be, so that
+    about ``by_chance`` of them pass without a cause. Weights are fitted to at
+    most ``most`` documents, chosen by a hash of their ids. An id with several
+    labels counts with the largest; null labels are left out. Without labelled
+    documents no word offends.
     """
     known = labels.where(learn & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("label"))
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
@@ -120,14 +123,14 @@ def fit_sentences(
         yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(at, minlength=len(distinct))), pa.array(marked)], ["word", "n", "marked"])
 
     totals = present.agg(F.count("*"), F.sum(F.when(F.col("label") > 0, 1).otherwise(0))).first()
-    if not totals[0]:
-        raise ValueError("no labelled documents to learn from")
-    share = (totals[1] or 0) / totals[0]
+    share = (totals[1] or 0) / max(totals[0], 1)
     labelled = _possibly_labelled(texts, known).join(known, "_id").select("text", "label")
     counts = map_batches(labelled, count, "word long, n long, marked long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("marked").alias("marked"))
     surplus = F.col("marked") - F.col("n") * F.lit(share)
     clear = surplus / F.sqrt(F.col("n") * F.lit(max(share * (1 - share), 1e-9)))
-    words = counts.where((F.col("marked") >= 3) & (clear > 3)).orderBy(clear.desc(), "word").limit(vocabulary).select("word").toArrow()
+    counts = written(counts, "word-counts")
+    clear_from = max(3.0, NormalDist().inv_cdf(1 - by_chance / max(counts.count(), 2 * by_chance)))
+    words = counts.where((F.col("marked") >= 3) & (clear > clear_from)).select("word").toArrow()
     model = SentenceModel(np.sort(words["word"].to_numpy()), np.zeros(words.num_rows))
 
     def bags(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -121,6 +121,8 @@ class PieceCodec:
         return np.where(self.keys[at] == keys, at, -1)
 
     def _learn(self, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        if len(ids) and int(ids.max()) > 0xFFFF:
+            raise ValueError("vocabularies of more than 65,536 tokens are not supported")
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         self.ids = np.concatenate([self.ids, ids.astype(np.uint16)])
         keys, starts, lengths = (np.concatenate(x) for x in ((self.keys, keys), (self.starts, starts), (self.lengths, lengths.astype(np.int32))))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkvec.llm.shared import unused
+
 
 def _line_keys(host: Column, text: Column) -> Column:
     """A hash of host and trimmed line for every line; null for a blank one."""
@@ -38,13 +40,14 @@ def without_boilerplate(documents: DataFrame, *, host_col: str = "source", text_
     host, text = F.col(host_col), F.col(text_col)
     known = boilerplate_lines(documents, host_col=host_col, text_col=text_col, **options).select("line_key")
     row_key = F.xxhash64(host, text)
-    hits = documents.select(row_key.alias("_row"), F.explode(F.array_distinct(_line_keys(host, text))).alias("line_key")).join(known, "line_key")
-    drops = hits.groupBy("_row").agg(F.collect_set("line_key").alias("_drop"))
-    found = documents.withColumn("_row", row_key).join(drops, "_row", "left")
+    row, drop = unused("_row", documents.columns), unused("_drop", documents.columns)
+    hits = documents.select(row_key.alias(row), F.explode(F.array_distinct(_line_keys(host, text))).alias("line_key")).join(known, "line_key")
+    drops = hits.groupBy(row).agg(F.collect_set("line_key").alias(drop))
+    found = documents.withColumn(row, row_key).join(drops, row, "left")
     pairs = F.arrays_zip(F.split(text, "\n").alias("line"), _line_keys(host, text).alias("key"))
-    kept = F.filter(pairs, lambda x: x["key"].isNull() | ~F.array_contains("_drop", F.coalesce(x["key"], F.lit(0))))
-    cleaned = F.when(F.col("_drop").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
+    kept = F.filter(pairs, lambda x: x["key"].isNull() | ~F.array_contains(drop, F.coalesce(x["key"], F.lit(0))))
+    cleaned = F.when(F.col(drop).isNull(), text).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
     columns = [cleaned.alias(c) if c == text_col else F.col(c) for c in documents.columns if c != dropped_col]
     if dropped_col:
-        columns.append(F.when(F.col("_drop").isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size(kept)).cast("long").alias(dropped_col))
+        columns.append(F.when(F.col(drop).isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size(kept)).cast("long").alias(dropped_col))
     return found.select(*columns)

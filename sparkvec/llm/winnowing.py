@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkvec.llm.shared import map_batches, set_filter, written
+from sparkvec.llm.shared import map_batches, set_filter, unused, written
 from sparkvec.llm.spans import ALPHANUMERIC, Words, run_hashes, split_words
 
 #: Words in a fingerprinted k-gram.
@@ -153,5 +153,6 @@ def benchmark_hits(
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``documents`` without the rows that hold a benchmark passage."""
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
-    hit = benchmark_hits(documents, benchmark, **options).where("contaminated").select(F.col("row_key").alias("_key")).distinct()
-    return documents.withColumn("_key", F.xxhash64(id_col, text_col)).join(hit, "_key", "left_anti").select(*documents.columns)
+    key = unused("_key", documents.columns)
+    hit = benchmark_hits(documents, benchmark, **options).where("contaminated").select(F.col("row_key").alias(key)).distinct()
+    return documents.withColumn(key, F.xxhash64(id_col, text_col)).join(hit, key, "left_anti").select(*documents.columns)
