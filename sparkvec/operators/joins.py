@@ -53,8 +53,9 @@ class Scoring:
     * ``filters``: (query column, candidate column, kind) pairs that must hold:
       ``eq_if_set`` (equal when the query value is not null) and
       ``true_if_set`` (candidate true when the query flag is true) and ``ne``
-      (values differ; ``_cid`` names the candidate id) and ``before`` (the
-      candidate's time is earlier than the query's).
+      (values differ; ``_cid`` names the candidate id), ``before`` (the
+      candidate's time is earlier than the query's), ``from`` (it is not later)
+      and ``until`` (it is later, or null).
     """
 
     family: str = "dense"
@@ -187,10 +188,10 @@ def score_blocks(s: Scoring, q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
             drop |= on[:, None] & ~ok[None, :]
         elif kind == "ne":
             drop |= np.equal.outer(qv, cv).astype(bool)
-        elif kind == "before":
-            qt = pd.to_datetime(pd.Series(qv)).to_numpy("datetime64[us]")
-            ct = pd.to_datetime(pd.Series(cv)).to_numpy("datetime64[us]")
-            drop |= ~(ct[None, :] < qt[:, None])
+        elif kind in ("before", "from", "until"):
+            qt = pd.to_datetime(pd.Series(qv)).to_numpy("datetime64[us]")[:, None]
+            ct = pd.to_datetime(pd.Series(cv)).to_numpy("datetime64[us]")[None, :]
+            drop |= ~{"before": ct < qt, "from": ct <= qt, "until": (ct > qt) | np.isnat(ct)}[kind]
         else:
             raise ValueError(kind)
 

@@ -18,6 +18,7 @@ from sparkvec.operators.joins import Scoring, knn
 from sparkvec.plans import sqltext as _Q
 from sparkvec.plans.feed_jobs import corpus_of
 from sparkvec.plans.vector_jobs import first_received
+from sparkvec.session import cut_lineage
 from sparkvec.sources import corpus as C
 from sparkvec.sources.store import publish
 from sparkvec.sources.tables import SCHEMAS, read_table
@@ -62,23 +63,29 @@ def checked_search_requests(requests: DataFrame, tenants: DataFrame) -> DataFram
     return r.withColumn("reason", reason).withColumn("_offset", F.coalesce(F.col("page_offset"), F.lit(0)))
 
 
-def answer_requests(checked: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Answer the valid rows of :func:`checked_search_requests` against ``corpus``."""
+def answer_requests(checked: DataFrame, corpus: DataFrame, *, at: str | None = None) -> DataFrame:
+    """Answer the valid rows of :func:`checked_search_requests` against ``corpus``.
+
+    With ``at``, a time column of the requests, ``corpus`` holds the versions of
+    :func:`sparkvec.sources.corpus.version_spans`, and each request searches those visible then.
+    """
+    asked, spans = ([at], ["visible_from", "visible_to"]) if at else ([], [])
     valid = checked.where(F.col("reason").isNull() & (F.col("_k") > 0)).select(
         "request_id", "tenant_id", "query_vector", "_metric",
         (F.col("_offset") + F.col("_k")).cast("int").alias("_limit"),
         F.col("max_distance").alias("_max_d"), F.col("min_similarity").alias("_min_sim"),
-        "category", "published_only", "_offset",
+        "category", "published_only", "_offset", *asked,
     )
-    cands = corpus.select("article_id", "tenant_id", "embedding", "category", "published")
+    cands = corpus.select("article_id", "tenant_id", "embedding", "category", "published", *spans)
     scoring = Scoring(
         metric=None, k=None, per_query_limit=True, per_query_radius=True, per_query_min_similarity=True,
-        filters=[("category", "category", "eq_if_set"), ("published_only", "published", "true_if_set")],
+        filters=[("category", "category", "eq_if_set"), ("published_only", "published", "true_if_set"),
+                 *([(at, "visible_from", "from"), (at, "visible_to", "until")] if at else [])],
     )
     out = knn(valid, cands, scoring, query_id="request_id", candidate_id="article_id",
               query_vector="query_vector", candidate_vector="embedding", group="tenant_id",
-              query_columns=["_metric", "_limit", "_max_d", "_min_sim", "category", "published_only"],
-              candidate_columns=["category", "published"])
+              query_columns=["_metric", "_limit", "_max_d", "_min_sim", "category", "published_only", *asked],
+              candidate_columns=["category", "published", *spans])
     page = valid.select(F.col("request_id").alias("_qid"), "_offset", "_metric")
     ranked = out.join(page, "_qid").where(F.col("rank") > F.col("_offset"))
     dist = F.when(~F.isnan("distance"), F.col("distance"))
@@ -98,6 +105,20 @@ def answer_search_requests(spark, tables_dir) -> DataFrame:
     return answer_requests(checked, corpus_of(spark, tables_dir))
 
 
+def replay_search_requests(spark, tables_dir) -> DataFrame:
+    """Every logged search request answered from the corpus as it stood when the request was made.
+
+    Like `answer_search_requests`, with the ``version`` of each article that was ranked.
+    """
+    checked = cut_lineage(checked_search_requests(read_table(spark, tables_dir, "search_requests"), read_table(spark, tables_dir, "tenants")))
+    versions = C.version_spans(read_table(spark, tables_dir, "articles"), read_table(spark, tables_dir, "article_deletions"))
+    versions = cut_lineage(versions.select("article_id", "version", "tenant_id", "embedding", "category", "published", "visible_from", "visible_to"))
+    found = answer_requests(checked, versions, at="requested_at").join(checked.select("request_id", "requested_at"), "request_id")
+    spans = versions.select("article_id", "version", "visible_from", "visible_to")
+    ranked = (F.col("visible_from") <= F.col("requested_at")) & (F.col("visible_to").isNull() | (F.col("visible_to") > F.col("requested_at")))
+    return found.join(spans, "article_id").where(ranked).select("request_id", "rank", "article_id", "version", "distance", "similarity")
+
+
 def rejected_search_requests(spark, tables_dir) -> DataFrame:
     """The side table of requests that cannot be answered, with the reason."""
     checked = checked_search_requests(read_table(spark, tables_dir, "search_requests"),
@@ -236,6 +257,30 @@ ANSWER_SEARCH_REQUESTS_SQL = (
     "CASE WHEN m = 'cosine' THEN 1.0 - distance END AS similarity FROM rk WHERE pos > off AND pos <= off + kk"
 )
 
+REPLAY_SEARCH_REQUESTS_SQL = (
+    f"WITH versions AS (SELECT DISTINCT ON (article_id, version) * FROM articles WHERE {_Q.valid('embedding', 64)}), "
+    "req AS (SELECT * FROM search_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1), "
+    "r AS (SELECT req.*, t.default_metric, t.default_limit FROM req LEFT JOIN tenants t USING (tenant_id)), "
+    f"e AS (SELECT *, CASE WHEN metric IS NOT NULL THEN {_canon('metric')} ELSE coalesce({_canon('default_metric')}, 'cosine') END AS m, "
+    "coalesce(k, default_limit, 10) AS kk, coalesce(page_offset, 0) AS off FROM r), "
+    f"v AS (SELECT * FROM e WHERE {_Q.valid('query_vector', 64)} AND m IS NOT NULL "
+    "AND NOT (min_similarity IS NOT NULL AND m <> 'cosine') AND NOT (mode = 'within' AND max_distance IS NULL) "
+    "AND kk >= 0 AND off >= 0), "
+    # The corpus of each request: the highest version that had arrived, unless it had been deleted since it was written.
+    "seen AS (SELECT v.request_id, v.requested_at, a.article_id, max(a.version) AS version FROM v JOIN versions a "
+    "ON a.ingested_at <= v.requested_at GROUP BY ALL), "
+    "past AS (SELECT s.request_id, a.* FROM seen s JOIN versions a USING (article_id, version) WHERE NOT EXISTS (SELECT 1 FROM article_deletions d "
+    "WHERE d.article_id = s.article_id AND d.deleted_at >= a.updated_at AND d.deleted_at <= s.requested_at)), "
+    "s AS (SELECT v.request_id, c.article_id, c.version, v.m, v.kk, v.off, v.max_distance, v.min_similarity, "
+    f"{_by_metric('v.query_vector', 'c.embedding')} AS distance FROM v JOIN past c ON c.request_id = v.request_id AND c.tenant_id = v.tenant_id "
+    "WHERE (v.published_only IS NOT TRUE OR c.published = TRUE) AND (v.category IS NULL OR c.category = v.category)), "
+    "f AS (SELECT * FROM s WHERE (max_distance IS NULL OR distance < max_distance) "
+    "AND (min_similarity IS NULL OR 1.0 - distance >= min_similarity)), "
+    "rk AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance ASC NULLS LAST, article_id) AS pos FROM f) "
+    "SELECT request_id, CAST(pos - off AS INTEGER) AS rank, article_id, version, distance, "
+    "CASE WHEN m = 'cosine' THEN 1.0 - distance END AS similarity FROM rk WHERE pos > off AND pos <= off + kk"
+)
+
 ANSWER_SIMILAR_REQUESTS_SQL = (
     f"WITH {_Q.CORPUS}, "
     "r AS (SELECT q.*, t.default_metric, t.default_limit FROM similar_requests q LEFT JOIN tenants t USING (tenant_id)), "

@@ -9,7 +9,7 @@ collapse before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkvec.functions.dense import invalid_reason, is_valid
@@ -63,6 +63,25 @@ def latest_deletions(deletions: DataFrame) -> DataFrame:
     return deletions.groupBy("article_id").agg(F.max("deleted_at").alias("_deleted_at"))
 
 
+def version_spans(articles: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Valid versions with the time ``visible_from`` and ``visible_to`` in which a search finds them.
+
+    A version is found once it has arrived, until a higher valid version
+    arrives or the article is deleted (at or after this version was written).
+    ``visible_to`` is exclusive, and null for a version that is still found.
+    Versions that arrive after a higher one are never found and left out. An
+    article's versions and deletions are few, so they meet in one task.
+    """
+    versions = valid_versions(articles)
+    higher = Window.partitionBy("article_id").orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
+    replaced = versions.withColumn("_replaced", F.min("ingested_at").over(higher)).where(F.col("_replaced").isNull() | (F.col("_replaced") > F.col("ingested_at")))
+    gone = deletions.groupBy("article_id").agg(F.array_sort(F.collect_set("deleted_at")).alias("_gone"))
+    deleted = F.filter("_gone", lambda t: t >= F.col("updated_at"))
+    first = F.when(F.size(deleted) > 0, F.element_at(deleted, 1))
+    spans = replaced.join(gone, "article_id", "left").withColumn("visible_from", F.col("ingested_at")).withColumn("visible_to", F.least("_replaced", first))
+    return spans.where(F.col("visible_to").isNull() | (F.col("visible_to") > F.col("visible_from"))).drop("_replaced", "_gone")
+
+
 def current_corpus(articles: DataFrame, deletions: DataFrame) -> DataFrame:
     """One row per live article: its valid version with the highest version number.
 
