@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from sparkvec.functions import dense as D
 from sparkvec.functions.metrics import DEFAULT_LIMIT, DEFAULT_METRIC, metric_from_text
 from sparkvec.operators.joins import Scoring, knn
+from sparkvec.operators.term_search import nearest_by_terms
 from sparkvec.plans import sqltext as _Q
 from sparkvec.plans.feed_jobs import corpus_of
 from sparkvec.plans.vector_jobs import first_received
 from sparkvec.session import cut_lineage
 from sparkvec.sources import corpus as C
+from sparkvec.sources import loaders as L
 from sparkvec.sources.store import publish
 from sparkvec.sources.tables import SCHEMAS, read_table
 
@@ -181,6 +183,19 @@ def answer_similar_requests(spark, tables_dir) -> DataFrame:
     return answer_similar(checked, corpus)
 
 
+def answer_similar_by_terms(spark, tables_dir) -> DataFrame:
+    """Every more-like-this request by the words of its source: the tenant's other articles by distance of term vectors."""
+    corpus = cut_lineage(corpus_of(spark, tables_dir).select("article_id", "tenant_id", "embedding"))
+    vectors = L.sparse_vectors(read_table(spark, tables_dir, "term_weights")).select("article_id", "indices", "values")
+    items = cut_lineage(corpus.select("article_id", "tenant_id").join(vectors, "article_id"))
+    checked = checked_similar_requests(read_table(spark, tables_dir, "similar_requests"), read_table(spark, tables_dir, "tenants"), corpus)
+    valid = checked.where(F.col("reason").isNull()).join(items.select(F.col("article_id").alias("source_article_id"), "indices", "values"), "source_article_id")
+    queries = valid.select(F.col("request_id").alias("query_id"), F.col("tenant_id").alias("group"), F.col("_metric").alias("metric"),
+                           F.col("_k").alias("limit"), F.col("source_article_id").alias("excluded"), "indices", "values")
+    found = nearest_by_terms(queries, items.select(F.col("article_id").alias("item_id"), F.col("tenant_id").alias("group"), "indices", "values"))
+    return found.select(F.col("query_id").alias("request_id"), "rank", F.col("item_id").alias("article_id"), "distance")
+
+
 def write_similar_answers(spark, tables_dir, out_root: str) -> dict[str, str]:
     corpus = corpus_of(spark, tables_dir)
     checked = checked_similar_requests(read_table(spark, tables_dir, "similar_requests"),
@@ -294,6 +309,28 @@ ANSWER_SIMILAR_REQUESTS_SQL = (
     "SELECT request_id, rank, article_id, distance FROM rk WHERE rank <= kk"
 )
 
+# Distances from sums over shared terms are rounded for ranking, as equal ones may differ in their last bits.
+ANSWER_SIMILAR_BY_TERMS_SQL = (
+    f"WITH {_Q.CORPUS}, "
+    "terms AS (SELECT article_id, term_index AS i, CAST(max(weight) AS DOUBLE) AS w FROM term_weights "
+    "WHERE term_index BETWEEN 1 AND 30000 AND isfinite(weight) AND weight <> 0 GROUP BY ALL), "
+    "sizes AS (SELECT article_id, coalesce(sum(w * w), 0) AS sq, coalesce(sum(abs(w)), 0) AS total "
+    "FROM (SELECT DISTINCT article_id FROM term_weights) LEFT JOIN terms USING (article_id) GROUP BY ALL), "
+    "r AS (SELECT q.*, t.default_metric, t.default_limit FROM similar_requests q LEFT JOIN tenants t USING (tenant_id)), "
+    f"e AS (SELECT r.request_id, r.tenant_id, source_article_id, CASE WHEN metric IS NOT NULL THEN {_canon('metric')} ELSE coalesce({_canon('default_metric')}, 'cosine') END AS m, "
+    "coalesce(k, default_limit, 10) AS kk, z.sq, z.total FROM r JOIN corpus s ON s.article_id = r.source_article_id "
+    "AND s.tenant_id = r.tenant_id JOIN sizes z ON z.article_id = s.article_id), "
+    "p AS (SELECT e.*, c.article_id, z.sq AS csq, z.total AS ctotal FROM e JOIN corpus c ON c.tenant_id = e.tenant_id "
+    "AND c.article_id <> e.source_article_id JOIN sizes z ON z.article_id = c.article_id WHERE m IS NOT NULL AND kk > 0), "
+    "shared AS (SELECT request_id, p.article_id, sum(a.w * b.w) AS dot, sum(abs(a.w - b.w) - abs(a.w) - abs(b.w)) AS apart FROM p "
+    "JOIN terms a ON a.article_id = p.source_article_id JOIN terms b ON b.article_id = p.article_id AND b.i = a.i GROUP BY ALL), "
+    "d AS (SELECT p.*, CASE m WHEN 'cosine' THEN CASE WHEN sq > 0 AND csq > 0 THEN 1 - coalesce(dot, 0) / (sqrt(sq) * sqrt(csq)) END "
+    "WHEN 'l2' THEN sqrt(greatest(sq + csq - 2 * coalesce(dot, 0), 0)) WHEN 'l1' THEN total + ctotal + coalesce(apart, 0) "
+    "ELSE 0 - coalesce(dot, 0) END AS distance FROM p LEFT JOIN shared USING (request_id, article_id)), "
+    "rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(distance, 9) ASC NULLS LAST, article_id) AS INTEGER) AS rank FROM d) "
+    "SELECT request_id, rank, article_id, distance FROM rk WHERE rank <= kk"
+)
+
 JUDGED_SEARCH_QUALITY_SQL = (
     f"WITH ans AS ({ANSWER_SEARCH_REQUESTS_SQL}), "
     "j AS (SELECT DISTINCT * FROM pair_judgments), "
