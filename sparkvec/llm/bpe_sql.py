@@ -177,24 +177,23 @@ def encode_and_decode(documents: DataFrame, ranks_path: str, *, text_col: str =
     """
     added = ["n_tokens", "token_ids", "decoded"]
     kept = documents.select(*(c for c in documents.columns if c not in added))
-    spare = "_text"
-    while spare in kept.columns:
-        spare = f"_{spare}"
     columns = len(kept.columns)
+    # The text travels once, unless its column is one of those replaced.
+    text_at, rows = (kept.columns.index(text_col), kept) if text_col in kept.columns else (columns, documents.select(*kept.columns, text_col))
     with open(ranks_path, "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bpe = sql_bpe(ranks.value)
-        for row, texts in text_groups(batch.column(columns)):
+        for row, texts in text_groups(batch.column(text_at)):
             ids, bounds = bpe.codec(texts)
             own = batch.slice(row, len(texts))
             tokens = binaries(ids.astype("<u4").view(np.uint8), bounds * 4)
             decoded = pa.array(bpe.decode(ids, bounds), pa.binary())
             yield pa.RecordBatch.from_arrays([*own.columns[:columns], pa.array(np.diff(bounds)), tokens, decoded], [*own.schema.names[:columns], *added])
 
-    schema = kept.schema.add("n_tokens", "long").add("token_ids", "binary").add("decoded", "binary")
-    return map_batches(kept.withColumn(spare, documents[text_col]), convert, schema)
+    schema = kept.select("*").schema.add("n_tokens", "long").add("token_ids", "binary").add("decoded", "binary")
+    return map_batches(rows, convert, schema)
 
 
 def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
