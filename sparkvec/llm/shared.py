@@ -53,7 +53,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     ship_package(spark)
     if BATCH_BYTES not in spark.conf.getAll:
-        spark.conf.set(BATCH_BYTES, "16m")
+        spark.conf.set(BATCH_BYTES, "8m")
 
 
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
