@@ -9,7 +9,7 @@ size, so a tenant making many requests is split into more query blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkvec.functions import dense as D
@@ -18,7 +18,7 @@ from sparkvec.operators.joins import Scoring, knn
 from sparkvec.operators.term_search import nearest_by_terms
 from sparkvec.plans import sqltext as _Q
 from sparkvec.plans.feed_jobs import corpus_of
-from sparkvec.plans.vector_jobs import first_received
+from sparkvec.plans.vector_jobs import DENSE_PAIR_DISTANCES_SQL, dense_pair_distances, first_received
 from sparkvec.session import cut_lineage
 from sparkvec.sources import corpus as C
 from sparkvec.sources import loaders as L
@@ -236,6 +236,27 @@ def judged_search_quality(spark, tables_dir) -> DataFrame:
     )
 
 
+def similarity_floor_curve(spark, tables_dir) -> DataFrame:
+    """Precision and recall of judged pairs at each minimum similarity from 0 to 95 percent.
+
+    Pairs are counted once, by the highest floor that they reach; running sums
+    over these 21 counts give every row. A pair is relevant when its mean grade is 2 or more.
+    """
+    grades = read_table(spark, tables_dir, "pair_judgments").dropDuplicates().groupBy("request_id", "article_id").agg(F.avg("grade").alias("mean"))
+    pairs = dense_pair_distances(spark, tables_dir).select("request_id", "article_id", "cosine_similarity")
+    graded = pairs.join(grades.where(F.col("mean").isNotNull()), ["request_id", "article_id"]).where(F.col("cosine_similarity").isNotNull())
+    reached = sum((F.col("cosine_similarity") >= F.lit(percent / 100)).cast("int") for percent in range(0, 100, 5))
+    counts = graded.groupBy(reached.alias("floors")).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("mean") >= 2, 1)).alias("good"))
+    filled = spark.range(21).select(F.col("id").cast("int").alias("floors")).join(counts, "floors", "left").fillna(0, ["n", "good"])
+    upwards = Window.partitionBy(F.lit(0)).orderBy(F.desc("floors"))
+    curve = filled.select("floors", F.sum("n").over(upwards).alias("kept"), F.sum("good").over(upwards).alias("relevant_kept"),
+                          F.sum("good").over(Window.partitionBy(F.lit(0))).alias("relevant"))
+    return curve.where(F.col("floors") > 0).select(
+        ((F.col("floors") - 1) * 5).alias("floor_percent"), "kept", "relevant_kept",
+        F.when(F.col("kept") > 0, F.col("relevant_kept") / F.col("kept")).alias("precision"),
+        F.when(F.col("relevant") > 0, F.col("relevant_kept") / F.col("relevant")).alias("recall"))
+
+
 # -- reference SQL (DuckDB): every request against every candidate, then ranked -------------------
 
 
@@ -344,6 +365,17 @@ JUDGED_SEARCH_QUALITY_SQL = (
 )
 
 
+SIMILARITY_FLOOR_CURVE_SQL = (
+    f"WITH pairs AS ({DENSE_PAIR_DISTANCES_SQL}), "
+    "g AS (SELECT request_id, article_id, avg(grade) AS mean FROM (SELECT DISTINCT * FROM pair_judgments) GROUP BY ALL HAVING count(grade) > 0), "
+    "j AS (SELECT cosine_similarity AS s, mean >= 2 AS good FROM pairs JOIN g USING (request_id, article_id) WHERE cosine_similarity IS NOT NULL), "
+    "f AS (SELECT CAST(range * 5 AS INTEGER) AS floor_percent FROM range(20)), "
+    "c AS (SELECT floor_percent, count(s) AS kept, count(s) FILTER (WHERE good) AS relevant_kept FROM f LEFT JOIN j ON s >= floor_percent / 100 GROUP BY ALL) "
+    "SELECT *, CASE WHEN kept > 0 THEN relevant_kept / kept END AS precision, "
+    "relevant_kept / nullif((SELECT count(*) FROM j WHERE good), 0) AS recall FROM c"
+)
+
+
 def rejected_similar_requests(spark, tables_dir) -> DataFrame:
     """The side table of more-like-this requests that cannot be answered, with the reason."""
     corpus = corpus_of(spark, tables_dir)
