@@ -1,8 +1,10 @@
 """Streaming jobs end where the batch jobs end, whatever the batches and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -90,3 +92,29 @@ def test_search_stream_restart_and_replays(spark, odd_dir, scratch):
         os.rename(f, os.path.join(req_dir, os.path.basename(f)))
     SR.run_search_stream(spark, req_dir, tenants, corpus, root, max_files_per_trigger=1)
     assert rows(SR.search_answers(spark, root)) == rows(R.answer_search_requests(spark, odd_dir))
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_earlier_copies_replace_and_withdraw_answers(spark, odd_dir, scratch, backwards):
+    """Copies that differ (made up for the test), in several files and with a restart, in either order of receipt."""
+    logged = pq.read_table(os.path.join(odd_dir, "search_requests.parquet")).to_pylist()
+    answered = {r.request_id for r in R.answer_search_requests(spark, odd_dir).collect()}
+    once = list({r["request_id"]: r for r in logged if r["request_id"] in answered}.values())
+    second = dt.timedelta(seconds=1)
+    shorter = [r | {"k": 1, "received_at": r["received_at"] - 100000 * second} for r in once[::2]]
+    invalid = [r | {"query_vector": None, "received_at": r["received_at"] - 200000 * second} for r in once[::3]]
+    files = [once, shorter, invalid][:: -1 if backwards else 1]
+    schema = pq.read_schema(os.path.join(odd_dir, "search_requests.parquet"))
+    whole, arriving = os.path.join(scratch, "whole"), os.path.join(scratch, "arriving")
+    os.makedirs(whole)
+    os.makedirs(arriving)
+    pq.write_table(pa.Table.from_pylist([r for f in files for r in f], schema), os.path.join(whole, "search_requests.parquet"))
+    tenants, corpus, root = read_table(spark, odd_dir, "tenants"), FJ.merge_article_changes(spark, odd_dir), work_folder(spark, "replace-test")
+    for n, part in enumerate(files):
+        pq.write_table(pa.Table.from_pylist(part, schema), os.path.join(arriving, f"{n}.parquet"))
+        if n:
+            SR.run_search_stream(spark, arriving, tenants, corpus, root, max_files_per_trigger=1)
+    checked = R.checked_search_requests(read_table(spark, whole, "search_requests"), tenants)
+    want = rows(R.answer_requests(checked, corpus))
+    assert want and rows(SR.search_answers(spark, root)) == want
+    assert {r.request_id for r in SR.rejected(spark, root).collect()} == {r["request_id"] for r in invalid}
