@@ -320,6 +320,27 @@ def _with_block_counts(q: DataFrame, c: DataFrame, query_block: int, candidate_b
     return q.join(counts, "_g"), c.join(counts, "_g")
 
 
+def with_blocks(q: DataFrame, c: DataFrame, query_block: int, candidate_block: int, *, grouped: bool,
+                query_key: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides dealt to blocks: rows of equal ``_g, _qb, _cb`` meet in one task.
+
+    A query goes to one query block, by ``query_key`` (its id unless given), and
+    to every candidate block of its group; candidates likewise, by ``_cid``.
+    """
+    q, c = _with_block_counts(q, c, query_block, candidate_block, grouped)
+    qb = q.select(
+        "*",
+        F.pmod(F.xxhash64(*(query_key or ["_qid"])), F.col("_nqb")).cast("int").alias("_qb"),
+        F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)).alias("_cb"),
+    ).drop("_nqb", "_ncb")
+    cb = c.select(
+        "*",
+        F.pmod(F.xxhash64("_cid"), F.col("_ncb")).cast("int").alias("_cb"),
+        F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)).alias("_qb"),
+    ).drop("_nqb", "_ncb")
+    return qb, cb
+
+
 def block_join(
     queries: DataFrame,
     candidates: DataFrame,
@@ -343,17 +364,7 @@ def block_join(
     ship_package(queries.sparkSession)
     q = _prepare(queries, query_id, query_vector, group, query_columns or [], "q")
     c = _prepare(candidates, candidate_id, candidate_vector, candidate_group or group, candidate_columns or [], "c")
-    q, c = _with_block_counts(q, c, query_block, candidate_block, grouped=group is not None)
-    qb = q.select(
-        "*",
-        F.pmod(F.xxhash64("_qid"), F.col("_nqb")).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)).alias("_cb"),
-    ).drop("_nqb", "_ncb")
-    cb = c.select(
-        "*",
-        F.pmod(F.xxhash64("_cid"), F.col("_ncb")).cast("int").alias("_cb"),
-        F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)).alias("_qb"),
-    ).drop("_nqb", "_ncb")
+    qb, cb = with_blocks(q, c, query_block, candidate_block, grouped=group is not None)
     s = scoring
 
     def run(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from sparkvec.functions import dense as D
 from sparkvec.functions.metrics import DEFAULT_LIMIT, DEFAULT_METRIC, metric_from_text
+from sparkvec.operators.diverse import diverse_pages
+from sparkvec.operators.image_sets import nearest_sets
 from sparkvec.operators.joins import Scoring, knn
 from sparkvec.operators.term_search import nearest_by_terms
 from sparkvec.plans import sqltext as _Q
@@ -196,6 +198,39 @@ def answer_similar_by_terms(spark, tables_dir) -> DataFrame:
     return found.select(F.col("query_id").alias("request_id"), "rank", F.col("item_id").alias("article_id"), "distance")
 
 
+def _sources_asked_for(spark, tables_dir, corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answerable more-like-this requests whatever their metric, and each source once with its longest ``limit``."""
+    checked = checked_similar_requests(read_table(spark, tables_dir, "similar_requests"), read_table(spark, tables_dir, "tenants"), corpus)
+    valid = cut_lineage(checked.where((F.col("reason").isNull() | (F.col("reason") == "metric")) & (F.col("_k") > 0)).select(
+        "request_id", "tenant_id", "source_article_id", F.col("_k").alias("limit")))
+    return valid, valid.groupBy(F.col("source_article_id").alias("article_id"), "tenant_id").agg(F.max("limit").alias("limit"))
+
+
+def answer_similar_by_images(spark, tables_dir) -> DataFrame:
+    """Every more-like-this request by looks: the tenant's other articles by their image closest to one of the source's."""
+    corpus = cut_lineage(corpus_of(spark, tables_dir).select("article_id", "tenant_id", "embedding"))
+    images = L.valid_images(read_table(spark, tables_dir, "image_fingerprints")).select("article_id", "image_id", "words")
+    held = cut_lineage(corpus.select("article_id", "tenant_id").join(images, "article_id"))
+    requests, sources = _sources_asked_for(spark, tables_dir, corpus)
+    asked = sources.join(held.select("article_id", "words"), "article_id")
+    found = nearest_sets(
+        asked.select(F.col("article_id").alias("query_id"), F.col("tenant_id").alias("group"), "limit", "words"),
+        held.select(F.col("article_id").alias("set_id"), F.col("image_id").alias("member_id"), F.col("tenant_id").alias("group"), "words"),
+        dimensions=L.FINGERPRINT_BITS)
+    pages = requests.join(found.withColumnRenamed("query_id", "source_article_id"), "source_article_id").where(F.col("rank") <= F.col("limit"))
+    return pages.select("request_id", "rank", F.col("set_id").alias("article_id"), F.col("member_id").alias("image_id"), "distance")
+
+
+def diverse_search_requests(spark, tables_dir, k: int = DEFAULT_LIMIT, weight: float = 0.5) -> DataFrame:
+    """For every logged query vector, a page of the tenant's articles close to it but unlike each other."""
+    requests = first_received(read_table(spark, tables_dir, "search_requests"), ["tenant_id", "query_vector"]).where(D.is_valid("query_vector", E))
+    pages = diverse_pages(
+        requests.select(F.col("request_id").alias("query_id"), F.col("tenant_id").alias("group"), F.col("query_vector").alias("vector")),
+        corpus_of(spark, tables_dir).select(F.col("article_id").alias("item_id"), F.col("tenant_id").alias("group"), F.col("embedding").alias("vector")),
+        k=k, weight=weight)
+    return pages.select(F.col("query_id").alias("request_id"), "rank", F.col("item_id").alias("article_id"), "score", "similarity")
+
+
 def write_similar_answers(spark, tables_dir, out_root: str) -> dict[str, str]:
     corpus = corpus_of(spark, tables_dir)
     checked = checked_similar_requests(read_table(spark, tables_dir, "similar_requests"),
@@ -352,6 +387,19 @@ ANSWER_SIMILAR_BY_TERMS_SQL = (
     "SELECT request_id, rank, article_id, distance FROM rk WHERE rank <= kk"
 )
 
+ANSWER_SIMILAR_BY_IMAGES_SQL = (
+    f"WITH {_Q.CORPUS}, "
+    "im AS (SELECT c.article_id, tenant_id, image_id, t::BIT AS b FROM corpus c JOIN (SELECT article_id, image_id, "
+    "regexp_replace(bits, '^\\s+|\\s+$', '', 'g') AS t FROM image_fingerprints WHERE bits IS NOT NULL) i ON i.article_id = c.article_id "
+    "WHERE length(t) = 256 AND regexp_full_match(t, '[01]*')), "
+    "r AS (SELECT request_id, tenant_id, source_article_id, coalesce(k, default_limit, 10) AS kk FROM similar_requests LEFT JOIN tenants USING (tenant_id)), "
+    "d AS (SELECT request_id, kk, c.article_id, c.image_id, bit_count(xor(s.b, c.b)) AS distance FROM r JOIN im s ON s.article_id = r.source_article_id "
+    "AND s.tenant_id = r.tenant_id JOIN im c ON c.tenant_id = s.tenant_id AND c.article_id <> s.article_id), "
+    "best AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY request_id, article_id ORDER BY distance, image_id) = 1), "
+    "rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY distance, article_id) AS INTEGER) AS rank FROM best) "
+    "SELECT request_id, rank, article_id, image_id, CAST(distance AS INTEGER) AS distance FROM rk WHERE rank <= kk"
+)
+
 JUDGED_SEARCH_QUALITY_SQL = (
     f"WITH ans AS ({ANSWER_SEARCH_REQUESTS_SQL}), "
     "j AS (SELECT DISTINCT * FROM pair_judgments), "

@@ -46,6 +46,7 @@ EXACT = [
     (J.near_duplicate_images, J.NEAR_DUPLICATE_IMAGES_SQL, ["image_a", "image_b"]),
     (R.answer_search_requests, R.ANSWER_SEARCH_REQUESTS_SQL, ["request_id", "rank"]),
     (R.answer_similar_requests, R.ANSWER_SIMILAR_REQUESTS_SQL, ["request_id", "rank"]),
+    (R.answer_similar_by_images, R.ANSWER_SIMILAR_BY_IMAGES_SQL, ["request_id", "rank"]),
     (R.judged_search_quality, R.JUDGED_SEARCH_QUALITY_SQL, ["request_id"]),
 ]
 CLOSE = [
