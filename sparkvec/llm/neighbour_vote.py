@@ -106,6 +106,10 @@ class NeighbourVote:
         return out
 
 
+#: The arrays of a model and their shapes.
+PARTS = {"means": (-1,), "projection": (-1, DIMENSIONS), "vectors": (-1, DIMENSIONS), "labels": (-1,)}
+
+
 def fit_votes(documents: DataFrame, labels: DataFrame, *, label_col: str, learn: Column, id_col: str = "doc_id", text_col: str = "text", most: int = 8000) -> NeighbourVote:
     """The model of at most ``most`` labelled documents, chosen by a hash of their ids.
 
@@ -122,12 +126,19 @@ def fit_votes(documents: DataFrame, labels: DataFrame, *, label_col: str, learn:
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column("label").slice(row, len(packed))], ["weights", "label"])
             row += len(packed)
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if b.num_rows]
+        if rows:
+            weights = np.concatenate([np.frombuffer(w.as_py(), np.float16) for b in rows for w in b.column("weights")]).reshape(-1, TERMS)
+            model = NeighbourVote.fit(weights, np.concatenate([b.column("label").to_numpy() for b in rows]))
+            yield pa.RecordBatch.from_arrays([pa.array([getattr(model, part).astype(np.float32).tobytes()], pa.binary()) for part in PARTS], list(PARTS))
+
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(known, "_id").select("text", "label")
-    rows = map_batches(texts, convert, "weights binary, label double").limit(most).toArrow()
-    packed, labels = rows["weights"].combine_chunks().cast(pa.binary(2 * TERMS)), rows["label"].to_numpy()
-    del rows
-    weights = np.frombuffer(packed.buffers()[1] or b"", np.float16)[packed.offset * TERMS :][: len(packed) * TERMS]
-    return NeighbourVote.fit(weights.reshape(-1, TERMS), labels)
+    # One task fits the model of these few rows, in an order that does not depend on how they were dealt.
+    rows = map_batches(texts, convert, "weights binary, label double").limit(most).repartition(1).sortWithinPartitions("label", "weights")
+    fitted = rows.mapInArrow(fit, ", ".join(f"{part} binary" for part in PARTS)).first()
+    found = [np.frombuffer(fitted[part] if fitted else b"", np.float32) for part in PARTS]
+    return NeighbourVote(*(values.reshape(shape) for values, shape in zip(found, PARTS.values())))
 
 
 def with_votes(documents: DataFrame, model: NeighbourVote, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
