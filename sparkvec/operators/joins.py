@@ -13,6 +13,9 @@ Spark plans it with a partial ``WindowGroupLimit`` ahead of the shuffle.
 Shuffle volume is ``|queries| * candidate_blocks + |candidates| * query_blocks``
 rows; memory per task is bounded by the block sizes.
 
+Plain cosine joins hold much larger query blocks, whose candidates stream past
+them (``streamed_join``), so few copies of the rows are shuffled.
+
 When the query side is small enough (its size is checked first), queries go
 to every task as a broadcast variable and the candidates are scored where they
 are read, with no shuffle of the candidate table at all.
@@ -20,6 +23,7 @@ are read, with no shuffle of the candidate table at all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,10 +33,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkvec.operators import kernels as K
+from sparkvec.operators.cosine_blocks import CosineBlock
 from sparkvec.session import cut_lineage, ship_package
 
 DEFAULT_QUERY_BLOCK = 1024
 DEFAULT_CANDIDATE_BLOCK = 4096
+# Queries that one task of a streamed join holds, and the fewest candidates for which another task is worth its copy of them.
+HELD_QUERIES = 65_536
+STREAMED_CANDIDATES = 32_768
+# Tasks into which a streamed join cuts one group, unless its queries alone take more.
+STREAMED_TASKS = 128
 # Largest query side sent to every task as a broadcast variable, in vector elements.
 BROADCAST_ELEMENTS = 2_000_000
 # Most groups whose block counts (16 bytes each) are broadcast.
@@ -70,6 +80,14 @@ class Scoring:
     upper_pairs: bool = False
     filters: list[tuple[str, str, str]] = field(default_factory=list)
 
+    @property
+    def streams(self) -> bool:
+        """Whether `CosineBlock` can compute this."""
+        own = self.per_query_limit or self.per_query_radius or self.per_query_min_similarity
+        kinds = {kind for _, _, kind in self.filters}
+        plain = (self.k is None and self.radius is not None and kinds <= {"ne", "before"}) or (self.k is not None and self.radius is None and not kinds and not self.upper_pairs)
+        return self.family == "dense" and self.metric == "cosine" and not own and plain
+
 
 def _exact_matrix(s: Scoring, q: pd.DataFrame, c: pd.DataFrame, metric: str) -> np.ndarray:
     """Exact distances for the bit and sparse families (NaN where undefined)."""
@@ -299,9 +317,11 @@ def _prepare(df: DataFrame, idc: str, vec: Column | str, group: str | None, extr
     return out.where(F.col("_g").isNotNull())
 
 
-def _with_block_counts(q: DataFrame, c: DataFrame, query_block: int, candidate_block: int, grouped: bool) -> tuple[DataFrame, DataFrame]:
+def _with_block_counts(q: DataFrame, c: DataFrame, query_block: int, candidate_block: int, grouped: bool, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Both sides with the number of query and candidate blocks of each row's group.
 
+    With ``tasks``, candidate blocks grow beyond ``candidate_block`` where a group would have more pairs of blocks.
+
     Without groups the two counts are literals. With groups they are joined
     by group; up to ``BROADCAST_GROUPS`` of them are broadcast, so that a hot
     group's rows stay spread until they are dealt to its blocks.
@@ -309,25 +329,30 @@ def _with_block_counts(q: DataFrame, c: DataFrame, query_block: int, candidate_b
     def blocks(n: Column, size: int) -> Column:
         return F.greatest(F.ceil(n / size), F.lit(1)).cast("int")
 
+    def candidate_blocks(nq: Column, nc: Column) -> Column:
+        n = blocks(nc, candidate_block)
+        return F.least(n, F.ceil(tasks / blocks(nq, query_block)).cast("int")) if tasks else n
+
     if not grouped:
-        counts = {"_nqb": blocks(F.lit(q.count()), query_block), "_ncb": blocks(F.lit(c.count()), candidate_block)}
+        nq, nc = F.lit(q.count()), F.lit(c.count())
+        counts = {"_nqb": blocks(nq, query_block), "_ncb": candidate_blocks(nq, nc)}
         return q.withColumns(counts), c.withColumns(counts)
     qn = q.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq"))
     cn = c.groupBy("_g").agg(F.count(F.lit(1)).alias("_nc"))
-    counts = cut_lineage(qn.join(cn, "_g").select("_g", blocks(F.col("_nq"), query_block).alias("_nqb"), blocks(F.col("_nc"), candidate_block).alias("_ncb")))
+    counts = cut_lineage(qn.join(cn, "_g").select("_g", blocks(F.col("_nq"), query_block).alias("_nqb"), candidate_blocks(F.col("_nq"), F.col("_nc")).alias("_ncb")))
     if counts.count() <= BROADCAST_GROUPS:
         counts = F.broadcast(counts)
     return q.join(counts, "_g"), c.join(counts, "_g")
 
 
 def with_blocks(q: DataFrame, c: DataFrame, query_block: int, candidate_block: int, *, grouped: bool,
-                query_key: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                query_key: list[str] | None = None, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Both sides dealt to blocks: rows of equal ``_g, _qb, _cb`` meet in one task.
 
     A query goes to one query block, by ``query_key`` (its id unless given), and
     to every candidate block of its group; candidates likewise, by ``_cid``.
     """
-    q, c = _with_block_counts(q, c, query_block, candidate_block, grouped)
+    q, c = _with_block_counts(q, c, query_block, candidate_block, grouped, tasks)
     qb = q.select(
         "*",
         F.pmod(F.xxhash64(*(query_key or ["_qid"])), F.col("_nqb")).cast("int").alias("_qb"),
@@ -364,8 +389,10 @@ def block_join(
     ship_package(queries.sparkSession)
     q = _prepare(queries, query_id, query_vector, group, query_columns or [], "q")
     c = _prepare(candidates, candidate_id, candidate_vector, candidate_group or group, candidate_columns or [], "c")
-    qb, cb = with_blocks(q, c, query_block, candidate_block, grouped=group is not None)
     s = scoring
+    if s.streams and query_block == DEFAULT_QUERY_BLOCK and candidate_block == DEFAULT_CANDIDATE_BLOCK:
+        return streamed_join(q, c, s, grouped=group is not None)
+    qb, cb = with_blocks(q, c, query_block, candidate_block, grouped=group is not None)
 
     def run(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         return score_blocks(s, qpdf, cpdf)
@@ -374,6 +401,39 @@ def block_join(
     return qb.groupBy(*keys).cogroup(cb.groupBy(*keys)).applyInPandas(run, schema=_out_schema(s))
 
 
+def _cosine_block(s: Scoring, q: pd.DataFrame, columns: list[str]) -> CosineBlock:
+    conditions = [(kind, q[c].to_numpy()) for (_, _, kind), c in zip(s.filters, columns)]
+    return CosineBlock(q["_qid"], q["_qv"], s.dims, s.k, s.radius, exclude_self=s.exclude_self, upper_pairs=s.upper_pairs, conditions=conditions)
+
+
+def streamed_join(q: DataFrame, c: DataFrame, s: Scoring, *, grouped: bool) -> DataFrame:
+    """`block_join` for a scoring that streams: tasks hold a block of queries and read candidates batch by batch.
+
+    ``q`` and ``c`` are as `_prepare` gives them. Only the queries take memory,
+    so blocks are large and rows are copied to few of them.
+    """
+    q, c = with_blocks(q, c, HELD_QUERIES, STREAMED_CANDIDATES, grouped=grouped, tasks=STREAMED_TASKS)
+    keys, columns = ["_g", "_qb", "_cb"], [f"_f{i}" for i in range(len(s.filters))]
+    asked = q.select(*keys, F.lit(0).alias("_side"), "_qid", "_qv", *[F.col(a).alias(f) for (a, _, _), f in zip(s.filters, columns)])
+    held = c.select(*keys, F.lit(1).alias("_side"), F.col("_cid").alias("_qid"), F.col("_cv").alias("_qv"), *[F.col(b).alias(f) for (_, b, _), f in zip(s.filters, columns)])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        queries, block = [], None
+        for rows in batches:
+            candidates = rows[rows["_side"] == 1]
+            if len(candidates) < len(rows):
+                queries.append(rows[rows["_side"] == 0])
+            if len(candidates) and queries:
+                block = block or _cosine_block(s, pd.concat(queries), columns)
+                yield from block.meet(candidates["_qid"], candidates["_qv"], [candidates[f].to_numpy() for f in columns])
+        if block and s.k is not None:
+            yield block.nearest()
+
+    # Sorted by side, a block's queries come before its candidates.
+    dealt = asked.unionByName(held).repartition(*keys).sortWithinPartitions(*keys, "_side")
+    return dealt.groupBy(*keys).applyInPandas(run, schema=_out_schema(s))
+
+
 def broadcast_join(
     queries: DataFrame,
     candidates: DataFrame,
@@ -407,6 +467,13 @@ def broadcast_join(
 
     def run(batches):
         qp = bq.value
+        if s.streams and not s.filters:
+            block = _cosine_block(s, qp, [])
+            for cpdf in batches:
+                yield from block.meet(cpdf["_cid"], cpdf["_cv"])
+            if s.k is not None:
+                yield block.nearest()
+            return
         for cpdf in batches:
             for c0 in range(0, len(cpdf), DEFAULT_CANDIDATE_BLOCK):
                 cpart = cpdf.iloc[c0 : c0 + DEFAULT_CANDIDATE_BLOCK]
