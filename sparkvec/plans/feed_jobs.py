@@ -31,10 +31,10 @@ def _feed(spark, tables_dir):
     return read_table(spark, tables_dir, "articles")
 
 
-def corpus_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corpus_of(spark: SparkSession, tables_dir: str, columns: list[str] = CORPUS_COLUMNS) -> DataFrame:
     """The current corpus: one row per live article, its highest valid version."""
-    out = C.current_corpus(_feed(spark, tables_dir), read_table(spark, tables_dir, "article_deletions"))
-    return tag_vector(out.select(*CORPUS_COLUMNS), "embedding", "dense", C.EMBEDDING_DIMENSIONS)
+    out = C.current_corpus(_feed(spark, tables_dir), read_table(spark, tables_dir, "article_deletions"), columns)
+    return tag_vector(out, "embedding", "dense", C.EMBEDDING_DIMENSIONS)
 
 
 def load_articles_job(spark, tables_dir) -> DataFrame:

@@ -16,6 +16,7 @@ from sparkvec.operators.joins import Scoring, knn
 from sparkvec.plans import sqltext as Q
 from sparkvec.plans.feed_jobs import corpus_of
 from sparkvec.plans.vector_jobs import first_received
+from sparkvec.session import cut_lineage
 from sparkvec.sources import corpus as C
 from sparkvec.sources import loaders as L
 from sparkvec.sources.tables import read_table
@@ -85,7 +86,7 @@ def radius_join(spark, tables_dir, radius: float = 0.9, metric: str = "cosine")
 
 def related_articles(spark, tables_dir, k: int = DEFAULT_LIMIT) -> DataFrame:
     """For every live article, its k most similar other articles of the same tenant (cosine)."""
-    corpus = corpus_of(spark, tables_dir).select("article_id", "tenant_id", "embedding")
+    corpus = cut_lineage(corpus_of(spark, tables_dir, ["article_id", "tenant_id", "embedding"]))
     out = knn(corpus, corpus, Scoring(metric="cosine", k=k, exclude_self=True), query_id="article_id",
               candidate_id="article_id", query_vector="embedding", candidate_vector="embedding", group="tenant_id")
     return _pairs(out, "article_id", "neighbor_id")
@@ -123,7 +124,7 @@ def similar_images(spark, tables_dir, k: int = 5) -> DataFrame:
 
 def near_duplicate_articles(spark, tables_dir, threshold: float = 0.05) -> DataFrame:
     """Pairs of live articles of one tenant with cosine distance below ``threshold`` (a < b)."""
-    corpus = corpus_of(spark, tables_dir).select("article_id", "tenant_id", "embedding")
+    corpus = cut_lineage(corpus_of(spark, tables_dir, ["article_id", "tenant_id", "embedding"]))
     out = knn(corpus, corpus, Scoring(metric="cosine", k=None, radius=threshold, upper_pairs=True),
               query_id="article_id", candidate_id="article_id", query_vector="embedding",
               candidate_vector="embedding", group="tenant_id", query_columns=["tenant_id"])
