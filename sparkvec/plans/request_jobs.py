@@ -366,24 +366,31 @@ ANSWER_SIMILAR_REQUESTS_SQL = (
 )
 
 # Distances from sums over shared terms are rounded for ranking, as equal ones may differ in their last bits.
+def _in_order(term: str) -> str:
+    """DuckDB sum of ``term`` over a pair's entries in the order of their index, as the distance expressions add up."""
+    return f"list_reduce(list({term} ORDER BY i), lambda s, x: s + x)"
+
+
 ANSWER_SIMILAR_BY_TERMS_SQL = (
     f"WITH {_Q.CORPUS}, "
     "terms AS (SELECT article_id, term_index AS i, CAST(max(weight) AS DOUBLE) AS w FROM term_weights "
     "WHERE term_index BETWEEN 1 AND 30000 AND isfinite(weight) AND weight <> 0 GROUP BY ALL), "
-    "sizes AS (SELECT article_id, coalesce(sum(w * w), 0) AS sq, coalesce(sum(abs(w)), 0) AS total "
-    "FROM (SELECT DISTINCT article_id FROM term_weights) LEFT JOIN terms USING (article_id) GROUP BY ALL), "
+    "held AS (SELECT DISTINCT article_id FROM term_weights), "
     "r AS (SELECT q.*, t.default_metric, t.default_limit FROM similar_requests q LEFT JOIN tenants t USING (tenant_id)), "
     f"e AS (SELECT r.request_id, r.tenant_id, source_article_id, CASE WHEN metric IS NOT NULL THEN {_canon('metric')} ELSE coalesce({_canon('default_metric')}, 'cosine') END AS m, "
-    "coalesce(k, default_limit, 10) AS kk, z.sq, z.total FROM r JOIN corpus s ON s.article_id = r.source_article_id "
-    "AND s.tenant_id = r.tenant_id JOIN sizes z ON z.article_id = s.article_id), "
-    "p AS (SELECT e.*, c.article_id, z.sq AS csq, z.total AS ctotal FROM e JOIN corpus c ON c.tenant_id = e.tenant_id "
-    "AND c.article_id <> e.source_article_id JOIN sizes z ON z.article_id = c.article_id WHERE m IS NOT NULL AND kk > 0), "
-    "shared AS (SELECT request_id, p.article_id, sum(a.w * b.w) AS dot, sum(abs(a.w - b.w) - abs(a.w) - abs(b.w)) AS apart FROM p "
-    "JOIN terms a ON a.article_id = p.source_article_id JOIN terms b ON b.article_id = p.article_id AND b.i = a.i GROUP BY ALL), "
-    "d AS (SELECT p.*, CASE m WHEN 'cosine' THEN CASE WHEN sq > 0 AND csq > 0 THEN 1 - coalesce(dot, 0) / (sqrt(sq) * sqrt(csq)) END "
-    "WHEN 'l2' THEN sqrt(greatest(sq + csq - 2 * coalesce(dot, 0), 0)) WHEN 'l1' THEN total + ctotal + coalesce(apart, 0) "
-    "ELSE 0 - coalesce(dot, 0) END AS distance FROM p LEFT JOIN shared USING (request_id, article_id)), "
-    "rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(distance, 9) ASC NULLS LAST, article_id) AS INTEGER) AS rank FROM d) "
+    "coalesce(k, default_limit, 10) AS kk FROM r JOIN corpus s ON s.article_id = r.source_article_id "
+    "AND s.tenant_id = r.tenant_id JOIN held h ON h.article_id = s.article_id), "
+    "p AS (SELECT e.*, c.article_id FROM e JOIN corpus c ON c.tenant_id = e.tenant_id "
+    "AND c.article_id <> e.source_article_id JOIN held h ON h.article_id = c.article_id WHERE m IS NOT NULL AND kk > 0), "
+    "v AS (SELECT request_id, p.article_id, i, w AS x, 0::DOUBLE AS y FROM p JOIN terms a ON a.article_id = p.source_article_id "
+    "UNION ALL SELECT request_id, p.article_id, i, 0::DOUBLE, w FROM p JOIN terms b ON b.article_id = p.article_id), "
+    "u AS (SELECT request_id, article_id, i, sum(x) AS x, sum(y) AS y FROM v GROUP BY ALL), "
+    f"f AS (SELECT request_id, article_id, {_in_order('x * y')} AS dot, {_in_order('x * x')} AS sq, {_in_order('y * y')} AS csq, "
+    f"{_in_order('abs(x - y)')} AS l1, {_in_order('(x - y) * (x - y)')} AS l2 FROM u GROUP BY ALL), "
+    "d AS (SELECT p.*, CASE m WHEN 'cosine' THEN CASE WHEN sq > 0 AND csq > 0 THEN 1 - greatest(least(dot / (sqrt(sq) * sqrt(csq)), 1), -1) END "
+    "WHEN 'l2' THEN sqrt(coalesce(l2, 0)) WHEN 'l1' THEN coalesce(l1, 0) ELSE 0 - coalesce(dot, 0) END AS distance "
+    "FROM p LEFT JOIN f USING (request_id, article_id)), "
+    "rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY distance ASC NULLS LAST, article_id) AS INTEGER) AS rank FROM d) "
     "SELECT request_id, rank, article_id, distance FROM rk WHERE rank <= kk"
 )
 
