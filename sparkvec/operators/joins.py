@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkvec.operators import kernels as K
-from sparkvec.operators.cosine_blocks import CosineBlock
+from sparkvec.operators.cosine_blocks import CosineBlock, DenseRows
+from sparkvec.operators.term_rows import TermRows
 from sparkvec.session import cut_lineage, ship_package
 
 DEFAULT_QUERY_BLOCK = 1024
@@ -53,7 +54,8 @@ BROADCAST_GROUPS = 1_000_000
 class Scoring:
     """What a block task computes.
 
-    * ``family``: dense, bit or sparse; ``metric``: a canonical metric name,
+    * ``family``: dense, bit or sparse (a sparse vector is one array: its indices,
+      ascending, then their values); ``metric``: a canonical metric name,
       or None when each query carries its own in ``_metric``.
     * ``k``: rows kept per query, or None with ``per_query_limit`` (the
       query's ``_limit`` column), or None for a radius join (every row with
@@ -86,7 +88,7 @@ class Scoring:
         own = self.per_query_limit or self.per_query_radius or self.per_query_min_similarity
         kinds = {kind for _, _, kind in self.filters}
         plain = (self.k is None and self.radius is not None and kinds <= {"ne", "before"}) or (self.k is not None and self.radius is None and not kinds and not self.upper_pairs)
-        return self.family == "dense" and self.metric == "cosine" and not own and plain
+        return self.family in ("dense", "sparse") and self.metric == "cosine" and not own and plain
 
 
 def _exact_matrix(s: Scoring, q: pd.DataFrame, c: pd.DataFrame, metric: str) -> np.ndarray:
@@ -97,10 +99,7 @@ def _exact_matrix(s: Scoring, q: pd.DataFrame, c: pd.DataFrame, metric: str) ->
     elif s.family == "sparse":
         if metric != "cosine":
             raise ValueError("block joins over sparse vectors support the cosine metric")
-        qi = [np.asarray(v["indices"]) if v is not None else np.array([]) for v in q["_qv"].values]
-        qv = [np.asarray(v["values"]) if v is not None else np.array([]) for v in q["_qv"].values]
-        ci = [np.asarray(v["indices"]) if v is not None else np.array([]) for v in c["_cv"].values]
-        cv = [np.asarray(v["values"]) if v is not None else np.array([]) for v in c["_cv"].values]
+        (qi, qv), (ci, cv) = ([[np.split(np.asarray(v if v is not None else []), 2)[half] for v in side] for half in (0, 1)] for side in (q["_qv"], c["_cv"]))
         d = K.sparse_cosine_pairwise(qi, qv, ci, cv)
     else:
         raise ValueError(s.family)
@@ -403,7 +402,8 @@ def block_join(
 
 def _cosine_block(s: Scoring, q: pd.DataFrame, columns: list[str]) -> CosineBlock:
     conditions = [(kind, q[c].to_numpy()) for (_, _, kind), c in zip(s.filters, columns)]
-    return CosineBlock(q["_qid"], q["_qv"], s.dims, s.k, s.radius, exclude_self=s.exclude_self, upper_pairs=s.upper_pairs, conditions=conditions)
+    rows = TermRows(q["_qv"]) if s.family == "sparse" else DenseRows(q["_qv"], s.dims)
+    return CosineBlock(q["_qid"], rows, s.k, s.radius, exclude_self=s.exclude_self, upper_pairs=s.upper_pairs, conditions=conditions)
 
 
 def streamed_join(q: DataFrame, c: DataFrame, s: Scoring, *, grouped: bool) -> DataFrame:

@@ -155,7 +155,7 @@ def bit_pairwise(metric: str, q: np.ndarray, c: np.ndarray) -> np.ndarray:
 # -- sparse ---------------------------------------------------------------------------------------
 
 
-def _sequential_group_sums(keys: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+def sequential_group_sums(keys: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     """Sum ``values`` per key in their given order (a left fold per key)."""
     acc = np.zeros(n_groups)
     if len(keys) == 0:
@@ -188,7 +188,7 @@ def sparse_cosine_pairwise(q_idx, q_val, c_idx, c_val) -> np.ndarray:
             m.sort_values(["q", "c", "i"], inplace=True, kind="stable")
             prod = m["vq"].to_numpy() * m["vc"].to_numpy()
             pair = m["q"].to_numpy() * nc + m["c"].to_numpy()
-            sums = _sequential_group_sums(pair, prod, nq * nc)
+            sums = sequential_group_sums(pair, prod, nq * nc)
             dot = sums.reshape(nq, nc)
     return cosine_from_dot(dot, sq_q, sq_c)
 

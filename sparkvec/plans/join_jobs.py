@@ -95,14 +95,13 @@ def related_articles(spark, tables_dir, k: int = DEFAULT_LIMIT) -> DataFrame:
 def sparse_related_articles(spark, tables_dir, k: int = DEFAULT_LIMIT) -> DataFrame:
     """For every live article with terms, its k lexically closest articles of the same tenant."""
     terms = L.sparse_vectors(read_table(spark, tables_dir, "term_weights"))
-    corpus = corpus_of(spark, tables_dir).select("article_id", "tenant_id")
-    eligible = corpus.join(terms, "article_id").select(
-        "article_id", "tenant_id", F.struct("indices", "values").alias("terms")
-    )
+    corpus = C.current_corpus(read_table(spark, tables_dir, "articles"), read_table(spark, tables_dir, "article_deletions"), ["article_id", "tenant_id"])
+    vector = F.concat(F.col("indices").cast("array<double>"), F.col("values").cast("array<double>"))
+    eligible = cut_lineage(corpus.join(terms, "article_id").select("article_id", "tenant_id", vector.alias("terms")))
     out = knn(eligible, eligible, Scoring(family="sparse", metric="cosine", dims=L.SPARSE_DIMENSIONS, k=k,
                                           exclude_self=True),
               query_id="article_id", candidate_id="article_id", query_vector="terms", candidate_vector="terms",
-              group="tenant_id", query_block=512, candidate_block=1024)
+              group="tenant_id")
     return _pairs(out, "article_id", "neighbor_id")
 
 

@@ -56,3 +56,21 @@ def test_large_joins_copy_rows_to_few_blocks(spark, monkeypatch):
         joins.block_join(queries, candidates, Scoring(), **COLUMNS)
     asked, held = dealt[0]
     assert asked <= 20 * 20_000 and held == 400_000
+
+
+def test_rows_by_terms_stream_past_large_blocks(spark, monkeypatch):
+    """Sparse vectors are compared with few copies of the rows, and equal the comparison of every pair."""
+    monkeypatch.setattr(joins, "HELD_QUERIES", 60)
+    monkeypatch.setattr(joins, "STREAMED_CANDIDATES", 40)
+    monkeypatch.setattr("sparkvec.operators.term_rows.COMMON_TERMS", 3)
+    r = np.random.default_rng(4)
+    sets = [np.unique(r.zipf(1.5, r.integers(0, 8)) % 60 + 1) for _ in range(300)]
+    for sign in (1, -1):
+        v = [np.r_[t, r.integers(1, 9, len(t)) / 4 * np.where(np.arange(len(t)) % 3, 1, sign)].tolist() for t in sets]
+        rows = pd.DataFrame({"id": r.permutation(300), "g": r.integers(0, 3, 300), "v": v[:290] + v[:9] + [None]})
+        df = spark.createDataFrame(rows, "id long, g long, v array<double>")
+        for k in (1, 5, 200):
+            scoring = Scoring(family="sparse", k=k, exclude_self=True)
+            assert scoring.streams
+            found = knn(df, df, scoring, group="g", **COLUMNS).toPandas()[["_qid", "_cid", "distance"]]
+            assert set(found.fillna(-1.0).itertuples(index=False, name=None)) == expected(rows, scoring)
