@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sparkvec.functions.bits import python_words
+from sparkvec.operators import diverse
 from sparkvec.operators.diverse import diverse_pages
 from sparkvec.operators.image_sets import nearest_sets
 
@@ -51,6 +53,22 @@ def test_pages_equal_the_greedy_choice(spark, vectors, weight, k, pool, block):
         assert [s for _, s in got[q]] == pytest.approx([s for _, s in page], abs=1e-9)
 
 
+def test_few_candidates_are_scored_exactly(monkeypatch):
+    """Of a large block, only candidates that can be in the pool are scored in double precision."""
+    rng, scored = np.random.default_rng(1), []
+    scores = diverse._scores
+    monkeypatch.setattr(diverse, "_scores", lambda query, page, items, weight: scored.append(len(items)) or scores(query, page, items, weight))
+    v = list(rng.normal(size=(20_000, 64)))
+    asked = pd.DataFrame({"_qid": [1, 2], "_qv": v[:2], "page": [[], [{"item_id": 5, "vector": v[5]}]]})
+    found = diverse._best_in_block(asked, pd.DataFrame({"_cid": range(20_000), "_cv": v}), 0.5, 100)
+    assert max(scored) < 200
+    for query, page, n in ((0, [], 1), (1, [v[5]], 100)):
+        want, _ = scores(v[query], page, np.vstack(v), 0.5)
+        if page:
+            want[5] = -np.inf
+        assert list(found[found.query_id == query + 1].item_id) == list(np.argsort(-want)[:n])
+
+
 def test_pages_refuse_bad_settings(spark):
     empty = spark.createDataFrame([], "query_id long, item_id long, group string, vector array<float>")
     assert diverse_pages(empty, empty).count() == 0
