@@ -19,7 +19,7 @@ EXACT_PAIRS = 1 << 18
 _TERM_SPAN = 1 << 32
 
 
-def _ranges(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ranges(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers ``first[i], first[i] + 1, ...``, ``size[i]`` of them for each ``i``, and their ``i``."""
     of = np.repeat(np.arange(len(size)), size)
     return np.arange(len(of)) + np.repeat(first - (np.cumsum(size) - size), size), of
@@ -69,7 +69,7 @@ class TermRows:
         own = own[np.argsort(self.term[own])]
         rare = np.flatnonzero(others.rare)
         first = np.searchsorted(self.term[own], others.term[rare])
-        entry, of = _ranges(first, np.searchsorted(self.term[own], others.term[rare], side="right") - first)
+        entry, of = ranges(first, np.searchsorted(self.term[own], others.term[rare], side="right") - first)
         entry, of = own[entry], rare[of]
         np.add.at(found.reshape(-1), (self.row[entry] - tile.start) * found.shape[1] + others.row[of], self.unit[entry] * others.unit[of])
         return found
@@ -79,7 +79,7 @@ class TermRows:
         parts = [np.zeros(0)]
         for s in range(0, len(rows), EXACT_PAIRS):
             r, c = rows[s : s + EXACT_PAIRS], cols[s : s + EXACT_PAIRS]
-            entry, pair = _ranges(self.start[r], self.start[r + 1] - self.start[r])
+            entry, pair = ranges(self.start[r], self.start[r + 1] - self.start[r])
             key = c[pair] * _TERM_SPAN + self.term[entry]
             at = np.minimum(np.searchsorted(others.key, key), len(others.key) - 1)
             both = np.flatnonzero(others.key[at] == key)

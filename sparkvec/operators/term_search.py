@@ -1,10 +1,10 @@
 """Nearest rows by sparse vectors, through an inverted index of their terms.
 
-Only pairs that share a term are compared: queries meet the postings of their
-own terms, and one aggregate adds up each pair's products. Rows that share no
-term with a query still rank, at a distance that depends on their own length
-alone. They are therefore put in order once for all queries of a group, and a
-query reads just the head of that order.
+Queries and items of a group meet in blocks. A block's items are indexed by
+term, so a query reads just the postings of its own terms, and only its best
+rows leave the block. Rows that share no term with a query still rank, at a
+distance that depends on their own length alone. They are therefore put in
+order once for all queries of a block, and a query reads just the head of it.
 
 Sums of products and lengths give a pair's distance up to rounding. Every row
 that may be among the best is then measured exactly, entry by entry.
@@ -12,11 +12,15 @@ that may be among the best is then measured exactly, entry by entry.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkvec.functions.sparse import Sparse, sparse_distance, sparse_squared_norm
-from sparkvec.session import cut_lineage
+from sparkvec.operators.joins import with_blocks
+from sparkvec.operators.term_rows import ranges
+from sparkvec.session import cut_lineage, ship_package
 
 METRICS = ("cosine", "l2", "l1", "innerProduct")
 #: More than the relative rounding error of sums over a whole vocabulary.
@@ -43,56 +47,56 @@ def _measured(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"square": sparse_squared_norm(Sparse("indices", "values")), "total": total})
 
 
-def _postings(rows: DataFrame, *columns: str) -> DataFrame:
-    entries = F.explode(F.arrays_zip(F.col("indices").alias("term"), F.col("values").cast("array<double>").alias("value")))
-    return rows.select(*columns, entries.alias("e")).select(*columns, "e.term", "e.value")
-
-
-def _key(metric: Column, dot: Column, apart: Column) -> Column:
-    """A number that orders pairs like their distance, up to rounding; null where that is undefined."""
-    lengths = F.col("q_square") * F.col("square")
-    return (
-        F.when(metric == "cosine", F.when(lengths > 0, -dot / F.sqrt(lengths)))
-        .when(metric == "l2", F.col("q_square") + F.col("square") - 2 * dot)
-        .when(metric == "l1", F.col("q_total") + F.col("total") + apart)
-        .otherwise(-dot))
-
-
-def _sharing(queries: DataFrame, items: DataFrame) -> DataFrame:
-    """Every (query, item) of a group with a common term, and the pair's ordering ``key``."""
-    asked = _postings(queries, "query_id", "group").withColumnRenamed("value", "q_value")
-    held = _postings(items, "item_id", "group", "square", "total")
-    apart = F.abs(F.col("value") - F.col("q_value")) - F.abs("value") - F.abs("q_value")
-    sums = asked.join(held, ["group", "term"]).groupBy("query_id", "item_id").agg(
-        F.sum(F.col("value") * F.col("q_value")).alias("dot"), F.sum(apart).alias("apart"), F.max("square").alias("square"), F.max("total").alias("total"))
-    own = queries.select("query_id", "group", "metric", "limit", "excluded", "q_order", F.col("square").alias("q_square"), F.col("total").alias("q_total"))
-    return sums.join(own, "query_id").where(~F.col("item_id").eqNullSafe(F.col("excluded"))).withColumn("key", _key(F.col("metric"), F.col("dot"), F.col("apart")))
-
-
-def _without_common_terms(queries: DataFrame, items: DataFrame, sharing: DataFrame) -> DataFrame:
-    """``query_id, item_id`` of the best rows that share no term with the query, ``limit`` for each query.
-
-    Of the first ``n`` rows in a group's order, a query may have to pass over
-    those that share a term and the one it excludes. They are known with their
-    places, which tells how far down the order it must read.
-    """
-    heights = {"id": F.lit(0.0), "filled": F.when(F.col("square") > 0, 0.0).otherwise(1.0), "l2": F.col("square"), "l1": F.col("total")}
-    orders = F.explode(F.array(*[F.struct(F.lit(name).alias("q_order"), height.alias("height")) for name, height in heights.items()]))
-    needed = queries.select("group", "q_order").distinct()
-    ordered = items.select("item_id", "group", orders.alias("o")).select("item_id", "group", "o.*").join(needed, ["group", "q_order"], "left_semi")
-    ordered = cut_lineage(places_in_groups(ordered, ["group", "q_order"], ["height", "item_id"]))
-
-    passed = sharing.select("query_id", "item_id", "group", "q_order", "limit").unionByName(
-        queries.where(F.col("excluded").isNotNull()).select("query_id", F.col("excluded").alias("item_id"), "group", "q_order", "limit"))
-    passed = passed.join(ordered.drop("height"), ["group", "q_order", "item_id"])
-    number = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))
-    skipped = passed.withColumn("number", number).where(F.col("place") - F.col("number") < F.col("limit")).groupBy("query_id").agg(F.max("number").alias("skipped"))
-    reach = queries.join(skipped, "query_id", "left").withColumn("place", F.explode(F.sequence(F.lit(1), F.col("limit") + F.coalesce("skipped", F.lit(0)))))
-    read = reach.select("query_id", "group", "q_order", F.col("place").cast("long").alias("place")).join(ordered, ["group", "q_order", "place"])
-    return read.select("query_id", "item_id").join(passed.select("query_id", "item_id"), ["query_id", "item_id"], "left_anti")
-
-
-def nearest_by_terms(queries: DataFrame, items: DataFrame) -> DataFrame:
+class _Postings:
+    """The items of a block, by term."""
+
+    def __init__(self, held: pd.DataFrame):
+        self.ids, self.square, self.total = (held[c].to_numpy() for c in ("_cid", "square", "total"))
+        term, value = (np.concatenate(held[c].to_numpy()) for c in ("indices", "values"))
+        by_term = np.argsort(term, kind="stable")
+        self.term, self.value = term[by_term], value[by_term].astype(np.float64)
+        self.row = np.repeat(np.arange(len(held)), held["indices"].str.len())[by_term]
+        self.orders = {}
+
+    def order(self, metric: str, square: float) -> np.ndarray:
+        """All items, by their distance from a query with which they share no term."""
+        name = "filled" if metric == "cosine" and square > 0 else metric
+        if name not in self.orders:
+            height = {"filled": self.square <= 0, "l2": self.square, "l1": self.total}.get(name, np.zeros(len(self.ids)))
+            self.orders[name] = np.lexsort((self.ids, height))
+        return self.orders[name]
+
+    def nearest(self, metric: str, n: int, indices: np.ndarray, values: np.ndarray, square: float, total: float) -> np.ndarray:
+        """Ids of all items that may be among the ``n`` nearest."""
+        first = np.searchsorted(self.term, indices)
+        entry, of = ranges(first, np.searchsorted(self.term, indices, side="right") - first)
+        row, x, y = self.row[entry], self.value[entry], values.astype(np.float64)[of]
+        shares = np.bincount(row, minlength=len(self.ids)) > 0
+        rows = np.flatnonzero(shares)
+        sums = np.bincount(row, np.abs(x - y) - np.abs(x) - np.abs(y) if metric == "l1" else x * y, len(self.ids))[rows]
+        if metric == "cosine":
+            lengths = square * self.square[rows]
+            key = np.where(lengths > 0, -sums / np.sqrt(np.where(lengths > 0, lengths, 1.0)), np.inf)
+        else:
+            key = {"l2": square + self.square[rows] - 2 * sums, "l1": total + self.total[rows] + sums}.get(metric, -sums)
+        if len(rows) > n:
+            slack = SLACK * (1 + square + self.square[rows] + total + self.total[rows])
+            rows = rows[key <= np.partition(key, n - 1)[n - 1] + slack]
+        apart = self.order(metric, square)[: n + shares.sum()]
+        return self.ids[np.r_[rows, apart[~shares[apart]][:n]]]
+
+
+def _nearest_in_block(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+    found = []
+    if len(asked) and len(held):
+        postings = _Postings(held)
+        # One more than the limit, as a query may have to leave an item out.
+        found = [postings.nearest(m, n + 1, *q) for m, n, *q in zip(*(asked[c] for c in ("metric", "limit", "indices", "values", "square", "total")))]
+    ids = np.concatenate([np.zeros(0, dtype=np.int64), *found])
+    return pd.DataFrame({"query_id": np.repeat(asked["_qid"].to_numpy()[: len(found)], [len(f) for f in found]), "item_id": ids})
+
+
+def nearest_by_terms(queries: DataFrame, items: DataFrame, *, query_block: int = 4096, item_block: int = 65_536) -> DataFrame:
     """Each query's nearest items of its group: ``query_id, rank, item_id, distance``.
 
     ``queries`` have a unique ``query_id``, ``group``, ``metric`` (one of
@@ -101,18 +105,15 @@ def nearest_by_terms(queries: DataFrame, items: DataFrame) -> DataFrame:
     ``group`` and vector. Distances are those of the vectors written out in full,
     undefined ones (the cosine of an empty vector) come last, ties by ``item_id``.
     """
-    queries = cut_lineage(_measured(queries.where((F.col("limit") > 0) & F.col("group").isNotNull())).withColumn(
-        "q_order", F.when(F.col("metric").isin("l1", "l2"), F.col("metric")).when((F.col("metric") == "cosine") & (F.col("square") > 0), "filled").otherwise("id")))
+    ship_package(queries.sparkSession)
+    queries = cut_lineage(_measured(queries.where((F.col("limit") > 0) & F.col("group").isNotNull())))
     items = cut_lineage(_measured(items.join(queries.select("group").distinct(), "group", "left_semi")))
-    sharing = cut_lineage(_sharing(queries, items))
-
-    best = Window.partitionBy("query_id").orderBy(F.asc_nulls_last("key"), "item_id")
-    last = sharing.withColumn("at", F.row_number().over(best)).where(F.col("at") == F.col("limit")).select("query_id", F.col("key").alias("last"))
-    slack = SLACK * (1 + F.col("q_square") + F.col("square") + F.col("q_total") + F.col("total"))
-    close = sharing.join(last, "query_id", "left").where(F.col("last").isNull() | (F.col("key") <= F.col("last") + slack)).select("query_id", "item_id")
-
-    pairs = close.unionByName(_without_common_terms(queries, items, sharing))
-    pairs = pairs.join(queries.select("query_id", "metric", "limit", F.col("indices").alias("q_indices"), F.col("values").alias("q_values")), "query_id")
+    asked = queries.drop("excluded").withColumnsRenamed({"group": "_g", "query_id": "_qid"})
+    asked, held = with_blocks(asked, items.withColumnsRenamed({"group": "_g", "item_id": "_cid"}), query_block, item_block, grouped=True)
+    keys = ["_g", "_qb", "_cb"]
+    pairs = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(_nearest_in_block, "query_id long, item_id long")
+    pairs = pairs.join(queries.select("query_id", "metric", "limit", "excluded", F.col("indices").alias("q_indices"), F.col("values").alias("q_values")), "query_id")
+    pairs = pairs.where(~F.col("item_id").eqNullSafe(F.col("excluded")))
     pairs = pairs.join(items.select("item_id", "indices", "values"), "item_id")
     a, b = Sparse("q_indices", "q_values"), Sparse("indices", "values")
     distance = F.coalesce(*[F.when(F.col("metric") == m, sparse_distance(m, a, b)) for m in METRICS])

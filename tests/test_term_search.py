@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from sparkvec.operators.term_search import METRICS, nearest_by_terms, places_in_groups
+from sparkvec.operators.term_search import METRICS, _nearest_in_block, nearest_by_terms, places_in_groups
 
 
 def distance(metric, a, b):
@@ -28,8 +30,18 @@ def vectors():
     return made | {300: (7, {1: 1.0}), 301: (None, {1: 1.0})}
 
 
+def test_only_the_best_rows_leave_a_block():
+    """All 5,000 items share a term with the query; a few are passed on."""
+    held = pd.DataFrame({"_cid": range(5000), "indices": [np.array([1, 2])] * 5000, "values": [np.array([1.0, i], dtype=np.float32) for i in range(5000)]})
+    held["square"], held["total"] = 1.0 + held["_cid"] ** 2.0, 1.0 + held["_cid"]
+    asked = pd.DataFrame({"_qid": range(4), "metric": METRICS, "limit": 3, "indices": [np.array([1])] * 4, "values": [np.array([1.0])] * 4, "square": 1.0, "total": 1.0})
+    found = _nearest_in_block(asked, held)
+    assert {0, 1, 2} == set(found[found.query_id == 0].item_id[:3]) and len(found[found.query_id < 3]) <= 15
+
+
+@pytest.mark.parametrize("blocks", [{}, {"query_block": 5, "item_block": 9}])
 @pytest.mark.parametrize("limit", [1, 7, 500])
-def test_equals_the_full_vectors(spark, vectors, limit):
+def test_equals_the_full_vectors(spark, vectors, limit, blocks):
     def row(v):
         return sorted(v), [v[t] for t in sorted(v)]
 
@@ -38,7 +50,7 @@ def test_equals_the_full_vectors(spark, vectors, limit):
     vector = "indices array<int>, values array<float>"
     got = nearest_by_terms(
         spark.createDataFrame(queries, f"query_id long, group int, metric string, limit int, excluded long, {vector}"),
-        spark.createDataFrame(items, f"item_id long, group int, {vector}")).collect()
+        spark.createDataFrame(items, f"item_id long, group int, {vector}"), **blocks).collect()
     want = {}
     for query, group, metric, _, excluded, *_ in queries:
         others = [(distance(metric, vectors[query % 1000][1], v), i) for i, (g, v) in vectors.items() if g == group and g is not None and i != excluded]
