@@ -18,8 +18,9 @@ from sparkvec.session import cut_lineage
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) where component is the smallest vertex id of its component."""
-    e = edges.select(F.col(src).alias("v"), F.col(dst).alias("u"))
-    both = cut_lineage(e.unionByName(e.select(F.col("u").alias("v"), F.col("v").alias("u"))).distinct())
+    # Both directions come from one row, so that the edges are computed once.
+    ways = F.array(F.struct(F.col(src).alias("v"), F.col(dst).alias("u")), F.struct(F.col(dst).alias("v"), F.col(src).alias("u")))
+    both = cut_lineage(edges.select(F.inline(ways)).distinct())
     labels = cut_lineage(both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("m", "v").alias("label")))
     while True:
         near = both.join(labels.select(F.col("v").alias("u"), "label"), "u").groupBy("v").agg(F.min("label").alias("m"))

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from sparkvec.operators import kernels as K
 from sparkvec.operators.cosine_blocks import CosineBlock, DenseRows
+from sparkvec.operators.digests import DIGESTS, digested
 from sparkvec.operators.term_rows import TermRows
 from sparkvec.session import cut_lineage, ship_package
 
@@ -68,6 +69,9 @@ class Scoring:
       (values differ; ``_cid`` names the candidate id), ``before`` (the
       candidate's time is earlier than the query's), ``from`` (it is not later)
       and ``until`` (it is later, or null).
+    * ``digest``: for radius joins, a short form of the matches: ``connecting``
+      gives links that connect what the matches connect, ``nearest`` each
+      query's nearest match and, in ``_links``, the number of its matches.
     """
 
     family: str = "dense"
@@ -81,6 +85,7 @@ class Scoring:
     exclude_self: bool = False
     upper_pairs: bool = False
     filters: list[tuple[str, str, str]] = field(default_factory=list)
+    digest: str | None = None
 
     @property
     def streams(self) -> bool:
@@ -304,6 +309,8 @@ def _out_schema(s: Scoring) -> T.StructType:
               T.StructField("distance", T.DoubleType())]
     if s.per_query_limit:
         fields.append(T.StructField("_limit", T.IntegerType()))
+    if s.digest == "nearest":
+        fields.append(T.StructField("_links", T.LongType()))
     return T.StructType(fields)
 
 
@@ -394,7 +401,8 @@ def block_join(
     qb, cb = with_blocks(q, c, query_block, candidate_block, grouped=group is not None)
 
     def run(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        return score_blocks(s, qpdf, cpdf)
+        found = score_blocks(s, qpdf, cpdf)
+        return DIGESTS[s.digest](found) if s.digest else found
 
     keys = ["_g", "_qb", "_cb"]
     return qb.groupBy(*keys).cogroup(cb.groupBy(*keys)).applyInPandas(run, schema=_out_schema(s))
@@ -417,7 +425,7 @@ def streamed_join(q: DataFrame, c: DataFrame, s: Scoring, *, grouped: bool) -> D
     asked = q.select(*keys, F.lit(0).alias("_side"), "_qid", "_qv", *[F.col(a).alias(f) for (a, _, _), f in zip(s.filters, columns)])
     held = c.select(*keys, F.lit(1).alias("_side"), F.col("_cid").alias("_qid"), F.col("_cv").alias("_qv"), *[F.col(b).alias(f) for (_, b, _), f in zip(s.filters, columns)])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         queries, block = [], None
         for rows in batches:
             candidates = rows[rows["_side"] == 1]
@@ -427,6 +435,9 @@ def streamed_join(q: DataFrame, c: DataFrame, s: Scoring, *, grouped: bool) -> D
                 block = block or _cosine_block(s, pd.concat(queries), columns)
                 yield from block.meet(candidates["_qid"], candidates["_qv"], [candidates[f].to_numpy() for f in columns])
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from digested(matches(batches), DIGESTS[s.digest]) if s.digest else matches(batches)
+
     def best(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         block = _cosine_block(s, queries, [])
         list(block.meet(candidates["_cid"], candidates["_cv"]))
@@ -518,17 +529,20 @@ def knn(
     """Exact per-query top-k (or radius matches): ``(_qid, rank, _cid, distance)``.
 
     Radius joins (``scoring.k is None`` without per-query limits) return
-    ``(_qid, _cid, distance)`` with no cap.
+    ``(_qid, _cid, distance)`` with no cap, or the scoring's digest of these rows.
     """
     ship_package(queries.sparkSession)
     scored = None
-    if group is None and use_broadcast and not kw.get("candidate_group"):
+    if group is None and use_broadcast and not scoring.digest and not kw.get("candidate_group"):
         bkw = {k: v for k, v in kw.items() if k in ("query_columns", "candidate_columns")}
         scored = broadcast_join(queries, candidates, scoring, query_id=query_id, candidate_id=candidate_id,
                                 query_vector=query_vector, candidate_vector=candidate_vector, **bkw)
     if scored is None:
         scored = block_join(queries, candidates, scoring, query_id=query_id, candidate_id=candidate_id,
                             query_vector=query_vector, candidate_vector=candidate_vector, group=group, **kw)
+    if scoring.digest == "nearest":
+        best = F.min(F.struct("distance", "_cid")).alias("_best")
+        return scored.groupBy("_qid").agg(best, F.sum("_links").alias("_links")).select("_qid", "_best._cid", "_best.distance", "_links")
     if scoring.k is None and not scoring.per_query_limit:
         return scored
     return merge_top(scored, scoring.k, per_query_limit=scoring.per_query_limit)

@@ -121,12 +121,16 @@ def similar_images(spark, tables_dir, k: int = 5) -> DataFrame:
     )
 
 
+def _near_duplicates(corpus: DataFrame, threshold: float, digest: str | None = None) -> DataFrame:
+    return knn(corpus, corpus, Scoring(metric="cosine", k=None, radius=threshold, upper_pairs=True, digest=digest),
+               query_id="article_id", candidate_id="article_id", query_vector="embedding",
+               candidate_vector="embedding", group="tenant_id")
+
+
 def near_duplicate_articles(spark, tables_dir, threshold: float = 0.05) -> DataFrame:
     """Pairs of live articles of one tenant with cosine distance below ``threshold`` (a < b)."""
     corpus = cut_lineage(corpus_of(spark, tables_dir, ["article_id", "tenant_id", "embedding"]))
-    out = knn(corpus, corpus, Scoring(metric="cosine", k=None, radius=threshold, upper_pairs=True),
-              query_id="article_id", candidate_id="article_id", query_vector="embedding",
-              candidate_vector="embedding", group="tenant_id", query_columns=["tenant_id"])
+    out = _near_duplicates(corpus, threshold)
     pairs = out.select(F.col("_qid").alias("article_a"), F.col("_cid").alias("article_b"), "distance")
     tenant = corpus.select(F.col("article_id").alias("article_a"), "tenant_id")
     return pairs.join(tenant, "article_a").select("article_a", "article_b", "tenant_id", "distance")
@@ -143,11 +147,15 @@ def tenant_similarity(spark, tables_dir, k: int = 5) -> DataFrame:
 
 
 def near_duplicate_groups(spark, tables_dir, threshold: float = 0.05) -> DataFrame:
-    """Clusters of reposted articles: connected components of the near-duplicate pair graph."""
+    """Clusters of reposted articles: connected components of the near-duplicate pair graph.
+
+    An article reposted n times has n * n / 2 pairs, so only links that connect
+    the same articles leave the tasks that compare them.
+    """
     from sparkvec.operators.components import connected_components
 
-    pairs = near_duplicate_articles(spark, tables_dir, threshold)
-    comp = connected_components(pairs, "article_a", "article_b")
+    corpus = cut_lineage(corpus_of(spark, tables_dir, ["article_id", "tenant_id", "embedding"]))
+    comp = connected_components(_near_duplicates(corpus, threshold, digest="connecting"), "_qid", "_cid")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(
         F.col("vertex").alias("article_id"), F.col("component").alias("group_id"), "size"

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkvec.operators import joins
+from sparkvec.operators.components import connected_components
+from sparkvec.operators.digests import connecting, digested
 from sparkvec.operators.joins import Scoring, knn, score_blocks
 
 COLUMNS = {"query_id": "id", "candidate_id": "id", "query_vector": "v", "candidate_vector": "v"}
@@ -74,3 +76,30 @@ def test_rows_by_terms_stream_past_large_blocks(spark, monkeypatch):
             assert scoring.streams
             found = knn(df, df, scoring, group="g", **COLUMNS).toPandas()[["_qid", "_cid", "distance"]]
             assert set(found.fillna(-1.0).itertuples(index=False, name=None)) == expected(rows, scoring)
+
+
+def test_digests_of_many_matches_stay_small(spark, monkeypatch):
+    """A digest has as many rows as there are rows that match, and tells groups, nearest matches and counts."""
+    monkeypatch.setattr(joins, "HELD_QUERIES", 60)
+    monkeypatch.setattr(joins, "STREAMED_CANDIDATES", 40)
+    monkeypatch.setattr("sparkvec.operators.digests.GATHERED", 50)
+    rows = vectors(400, 2)
+    df = spark.createDataFrame(rows, "id long, g long, v array<float>")
+    every = pd.DataFrame(sorted(expected(rows, Scoring(k=None, radius=0.3, exclude_self=True))), columns=["q", "c", "d"])
+
+    near = knn(df, df, Scoring(k=None, radius=0.3, exclude_self=True, digest="nearest"), group="g", **COLUMNS)
+    want = every.sort_values(["q", "d", "c"]).groupby("q").agg(c=("c", "first"), d=("d", "first"), n=("c", "size")).reset_index()
+    assert sorted(map(tuple, near.collect())) == sorted(want.itertuples(index=False, name=None))
+
+    links = knn(df, df, Scoring(k=None, radius=0.3, upper_pairs=True, digest="connecting"), group="g", **COLUMNS)
+    groups = [{r.vertex: r.component for r in connected_components(e, "q", "c").collect()}
+              for e in (links.select(F.col("_qid").alias("q"), F.col("_cid").alias("c")), spark.createDataFrame(every[["q", "c"]]))]
+    assert groups[0] == groups[1] and groups[0]
+
+
+def test_copies_leave_a_task_as_one_link_each():
+    """Of 300 equal rows, 299 links remain, not 44,850 matches."""
+    a, b = np.triu_indices(300, 1)
+    found = pd.DataFrame({"_qid": a, "_cid": b, "distance": 0.0})
+    links = pd.concat(digested((found[i::50] for i in range(50)), connecting))
+    assert sorted(links["_qid"]) == list(range(1, 300)) and set(links["_cid"]) == {0}
